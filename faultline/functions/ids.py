@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.session import shared_dir, shuffle_partitions
+from faultline.session import materialize, shuffle_partitions
 
 
 def dense_index(df: DataFrame, col: str, name: str, base: int = 1) -> DataFrame:
@@ -15,16 +15,15 @@ def dense_index(df: DataFrame, col: str, name: str, base: int = 1) -> DataFrame:
     inside each partition, and shifted by the sizes of the earlier
     partitions. The offsets table has one row per partition, a bound set by
     the partition count, so it is broadcast. The partitioned keys are
-    checkpointed to the shared folder so both uses see the same partitioning.
+    written once to the shared folder so both uses see the same partitioning.
     String order is binary (case-sensitive), as Spark compares strings.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    keys = (
+    keys = materialize(
         df.select(F.col(col).alias("key")).filter(F.col("key").isNotNull()).distinct()
         .repartitionByRange(shuffle_partitions(spark), "key")
-        .select("key", F.spark_partition_id().alias("pid"))
-        .checkpoint(eager=True)
+        .select("key", F.spark_partition_id().alias("pid")),
+        "dense_index",
     )
     local = keys.withColumn("local", F.row_number().over(Window.partitionBy("pid").orderBy("key")))
     sizes = keys.groupBy("pid").agg(F.count(F.lit(1)).alias("n"))

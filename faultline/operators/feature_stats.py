@@ -122,24 +122,27 @@ def rul_bands(features: DataFrame, alert_days: int = 10) -> DataFrame:
 
 
 def correlation_matrix(features: DataFrame, cols=CORRELATION_COLUMNS) -> DataFrame:
-    """Pearson correlation of every ordered pair, 3 decimals; null for a constant column.
+    """Pearson correlation of every ordered pair, 3 decimals; null when a column is constant.
 
-    One aggregate computes every pair's sample covariance and each column's
-    standard deviation; ``try_divide`` turns a zero deviation into null.
+    MLlib's ``Correlation`` computes the matrix in one distributed
+    aggregation (a tree-aggregated Gramian of the assembled vectors); only the
+    k x k matrix reaches the driver, and it becomes a long table of k^2 rows.
+    A zero deviation (constant column) gives NaN there, reported as null.
     """
-    pairs = [(x, y) for i, x in enumerate(cols) for y in cols[i:]]
-    aggs = [F.covar_samp(F.col(x).cast("double"), F.col(y).cast("double")).alias(f"cov__{x}__{y}")
-            for x, y in pairs]
-    aggs += [F.stddev_samp(F.col(c).cast("double")).alias(f"sd__{c}") for c in cols]
-    one = features.agg(*aggs)
-    entries = []
-    for x in cols:
-        for y in cols:
-            a, b = (x, y) if cols.index(x) <= cols.index(y) else (y, x)
-            corr = F.try_divide(F.col(f"cov__{a}__{b}"), F.col(f"sd__{x}") * F.col(f"sd__{y}"))
-            corr = F.when((F.col(f"sd__{x}") == 0) | (F.col(f"sd__{y}") == 0), F.lit(None)).otherwise(corr)
-            entries.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.bround(corr, 3).alias("corr")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.x", "e.y", "e.corr")
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    spark = features.sparkSession
+    vec = VectorAssembler(inputCols=list(cols), outputCol="v").transform(
+        features.select(*[F.col(c).cast("double") for c in cols]))
+    matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    rows = []
+    for i, x in enumerate(cols):
+        for j, y in enumerate(cols):
+            v = float(matrix[i][j])
+            rows.append((x, y, None if v != v else v))
+    return spark.createDataFrame(rows, "x string, y string, corr double").select(
+        "x", "y", F.bround("corr", 3).alias("corr"))
 
 
 def target_correlations(features: DataFrame, cols=CORRELATION_COLUMNS, target: str = "rul") -> DataFrame:

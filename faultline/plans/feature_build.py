@@ -3,7 +3,7 @@
 Plan shape: a pushed-down scan of the scoped orders; tree lookups on distinct
 order keys; two aggregation steps (per component-day, then per component)
 that reduce orders to at most two rows per panel day before the second
-shuffle; a checkpoint of the per-component rows (small, bounded by the
+shuffle; a write of the per-component rows (small, bounded by the
 calendar span per component) that cuts the lineage; then the panel is
 generated inside the component partitions and every feature is a window of
 one specification. The panel, the largest intermediate, is never shuffled.
@@ -20,7 +20,7 @@ from faultline.config import FEATURE_TABLE_COLUMNS, BuildParams
 from faultline.operators import features as feat
 from faultline.operators import hierarchy as hier
 from faultline.operators import panel as pnl
-from faultline.session import shared_dir
+from faultline.session import materialize
 
 
 @dataclass
@@ -44,8 +44,7 @@ def stages(wo: DataFrame, equipment: DataFrame, params: BuildParams = BuildParam
     daily = pnl.daily_facts(pnl.order_events(resolved), params.start, params.end)
     components = pnl.component_facts(daily, params.min_failures)
     if checkpoint:
-        shared_dir(wo.sparkSession)
-        components = components.checkpoint(eager=True)
+        components = materialize(components, "components")
     end = pnl.panel_end(components)
     ids = hier.dense_ids(components.select("component", "machine"))
     return BuildStages(scoped, tree, resolved, components, end, ids)

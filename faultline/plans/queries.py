@@ -506,3 +506,25 @@ def reload_feature_table(spark: SparkSession, root: str) -> DataFrame:
     from faultline.plans.loads import reload_features
     return reload_features(_features(spark, root)).select(
         "date", "component", "rul", "mtbf", "days_since_failure", "month_sin", "month_cos", "wear_ratio")
+
+
+def fit_recurrent_model(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.training import fit_recurrent_model as job
+    pred, _ = job(_features(spark, root), params=_seq_params())
+    return pred
+
+
+def tune_rul_model(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.training import tuned_trials
+    return tuned_trials(_features(spark, root))
+
+
+def rank_trials(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.training import tuned_trials
+    return ev.rank_trials(tuned_trials(_features(spark, root)))
+
+
+def refit_all_splits(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.training import refit_all_splits as job
+    return job(_features(spark, root), tables.model_runs(spark, root), tables.epoch_history(spark, root),
+               _seq_params())

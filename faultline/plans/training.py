@@ -142,3 +142,178 @@ def evaluate_and_record(scores: DataFrame, runs: DataFrame) -> DataFrame:
     scored, updated = evaluate_runs(scores, runs)
     updated.write.mode("errorifexists").parquet(os.path.join(new_output_dir(spark, "runs_scored"), "model_runs"))
     return scored
+
+
+# ---- recurrent network: fit, tune, refit ----------------------------------------------------
+
+def _recurrent_cfg(params: dict) -> dict:
+    cfg = {}
+    for key, cast, name in (("units", int, "units"), ("dropout", float, "dropout"),
+                            ("learning_rate", float, "learning_rate"), ("batch_size", int, "batch_size"),
+                            ("embedding_dim", int, "embedding_dim"), ("num_layers", int, "layers")):
+        if params.get(key) not in (None, ""):
+            cfg[name] = cast(float(params[key])) if cast is int else cast(params[key])
+    if params.get("architecture"):
+        cfg["cell"] = str(params["architecture"]).upper()
+    return cfg
+
+
+def _n_components(prep: Prepared) -> int:
+    return int(prep.sequences.agg(F.max("component_idx")).first()[0]) + 1
+
+
+def recurrent_test_predictions(model, prep: Prepared) -> DataFrame:
+    from faultline.operators.recurrent import predict_scaled
+    span = prep.bounds["rul_capped__hi"] - prep.bounds["rul_capped__lo"]
+    span = span if span != 0 else 1.0
+    lo = prep.bounds["rul_capped__lo"]
+    test = predict_scaled(model, prep.sequences.filter(F.col("split") == "test"))
+    pred = F.col("prediction") * span + lo
+    return test.select("component", "date", (F.col("y").cast("double") * span + lo).alias("y_true"),
+                       F.least(F.greatest(pred, F.lit(0.0)), F.lit(float(prep.params.max_rul))).alias("y_pred"))
+
+
+def save_recurrent(spark: SparkSession, model, prep: Prepared, path: str, run: dict) -> None:
+    from faultline.operators.recurrent import _pack
+    spark.createDataFrame([(bytearray(_pack(model.params)),)], "weights binary").write.mode(
+        "errorifexists").parquet(os.path.join(path, "weights"))
+    spark.read.parquet(os.path.join(prep.path, "component_index")).write.mode("errorifexists").parquet(
+        os.path.join(path, "component_index"))
+    sinks.write_json(spark, os.path.join(path, "meta"), {
+        "cfg": model.cfg, "best_epoch": model.best_epoch, "bounds": prep.bounds, "features": list(prep.features),
+        "lookback": prep.params.lookback, "max_rul": prep.params.max_rul, "run": {k: str(v) for k, v in run.items()}})
+
+
+def fit_recurrent_model(features: DataFrame, cfg: dict | None = None, epochs: int = 20, patience: int = 4,
+                        params: SequenceParams = SequenceParams()) -> tuple[DataFrame, dict]:
+    """Train the recurrent network with early stopping; write history, bundle and run record."""
+    from faultline.operators.recurrent import fit_recurrent
+    spark = features.sparkSession
+    started = time.time()
+    prep = prepared_for(features, params)
+    cfg = {"cell": "LSTM", "units": 32, "layers": 1, "dropout": 0.2, "learning_rate": 3e-3, "batch_size": 64,
+           **(cfg or {})}
+    train = prep.sequences.filter(F.col("split") == "train").persist()
+    val = prep.sequences.filter(F.col("split") == "val").persist()
+    span = prep.bounds["rul_capped__hi"] - prep.bounds["rul_capped__lo"]
+    model = fit_recurrent(train, val, _n_components(prep), len(prep.features), cfg, epochs, patience,
+                          target_span=span or 1.0)
+    train.unpersist()
+    val.unpersist()
+    out = new_output_dir(spark, "recurrent")
+    run_id = new_run_id()
+    hist = spark.createDataFrame([(run_id, h["epoch"], h["loss"], h["val_loss"], h["mae"], h["val_mae"])
+                                  for h in model.history],
+                                 "run_id bigint, epoch int, loss double, val_loss double, mae double, val_mae double")
+    hist.write.mode("errorifexists").parquet(os.path.join(out, "epoch_history"))
+    pred = recurrent_test_predictions(model, prep)
+    pred.write.mode("errorifexists").parquet(os.path.join(out, "test_predictions"))
+    stored = spark.read.parquet(os.path.join(out, "test_predictions"))
+    run = {"run_id": run_id, "name": f"{model.cfg['cell'].lower()}-recurrent", "architecture": model.cfg["cell"],
+           "mode": "manual", "status": "completed", "created_at": dt.datetime.now(), "source_run_id": None,
+           "params": {**model.cfg, "epochs": epochs, "best_epoch": model.best_epoch, "lookback": params.lookback},
+           "duration_sec": time.time() - started, **score_summary(stored)}
+    save_recurrent(spark, model, prep, os.path.join(out, "bundle"), run)
+    record_run(spark, run)
+    return stored, run
+
+
+def draw_trials(n: int = 20, seed: int = 42) -> list[dict]:
+    """Seeded hyperparameter draws: units 32-128, dropout 0.1-0.4, log-uniform rate 1e-4 to 1e-2."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    out = []
+    for t in range(1, n + 1):
+        out.append({"trial": t, "units": int(rng.integers(32, 129)), "dropout": float(rng.uniform(0.1, 0.4)),
+                    "learning_rate": float(10 ** rng.uniform(-4, -2))})
+    return out
+
+
+def tune_rul_model(features: DataFrame, trials: int = 20, k: int = 3, fold_epochs: int = 1,
+                   final_epochs: int = 10, params: SequenceParams = SequenceParams(),
+                   base_cfg: dict | None = None) -> tuple[DataFrame, dict]:
+    """Walk-forward search of the recurrent network's hyperparameters, then refit the best.
+
+    Each trial fits once per fold on the fold's training windows and scores
+    MAE in days on its validation block; test windows are never used.
+    """
+    from faultline.operators.recurrent import fit_recurrent, predict_scaled
+    spark = features.sparkSession
+    prep = prepared_for(features, params)
+    train = prep.sequences.filter(F.col("split") == "train")
+    folds = seq.walk_forward_folds(train, k)
+    tagged = train.join(folds, ["component", "date"]).persist()
+    span = (prep.bounds["rul_capped__hi"] - prep.bounds["rul_capped__lo"]) or 1.0
+    n_comp = _n_components(prep)
+    base = {"cell": "LSTM", "layers": 1, "batch_size": 64, **(base_cfg or {})}
+    rows, best_so_far = [], None
+    for tr in draw_trials(trials):
+        cfg = {**base, "units": tr["units"], "dropout": tr["dropout"], "learning_rate": tr["learning_rate"]}
+        maes = []
+        for f in range(1, k + 1):
+            fold_train = tagged.filter((F.col("fold") == f) & (F.col("role") == "train"))
+            fold_val = tagged.filter((F.col("fold") == f) & (F.col("role") == "validation"))
+            model = fit_recurrent(fold_train, None, n_comp, len(prep.features), cfg, fold_epochs, patience=1,
+                                  target_span=span)
+            scored = predict_scaled(model, fold_val.select("x", "component_idx", "y", "weight"))
+            mae = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("y")))).first()[0]
+            maes.append(None if mae is None else mae * span)
+        cv = None if any(m is None for m in maes) else sum(maes) / len(maes)
+        if cv is not None:
+            best_so_far = cv if best_so_far is None else min(best_so_far, cv)
+        rows.append((tr["trial"], tr["units"], tr["dropout"], tr["learning_rate"], cv, best_so_far))
+    tagged.unpersist()
+    table = spark.createDataFrame(rows, "trial int, units int, dropout double, learning_rate double, "
+                                        "cv_mae double, best_so_far double")
+    ranked = ev.rank_trials(table).first()
+    best_cfg = {"units": ranked["units"], "dropout": ranked["dropout"], "learning_rate": ranked["learning_rate"]}
+    out = new_output_dir(spark, "tuning")
+    table.write.mode("errorifexists").parquet(os.path.join(out, "trials"))
+    stored_trials = spark.read.parquet(os.path.join(out, "trials"))
+    pred, run = fit_recurrent_model(features, {**base, **best_cfg}, final_epochs, params=params)
+    _TRIALS[(id(spark), features.semanticHash())] = stored_trials
+    return stored_trials, {**run, "tuned": best_cfg, "predictions": pred}
+
+
+_TRIALS: dict = {}
+
+
+def tuned_trials(features: DataFrame) -> DataFrame:
+    key = (id(features.sparkSession), features.semanticHash())
+    if key not in _TRIALS:
+        tune_rul_model(features)
+    return _TRIALS[key]
+
+
+def source_run(runs: DataFrame) -> DataFrame:
+    """The run a full refit starts from: smallest completed, non-full run with an R^2."""
+    return runs.filter((F.col("status") == "completed") & (F.col("mode") != "full") & F.col("r2").isNotNull()) \
+        .orderBy("run_id").limit(1)
+
+
+def refit_all_splits(features: DataFrame, runs: DataFrame, history: DataFrame,
+                     params: SequenceParams = SequenceParams()) -> DataFrame:
+    """Retrain the source run's settings on every window for its best epoch count; inherit its scores."""
+    from faultline.operators.recurrent import fit_recurrent
+    spark = features.sparkSession
+    src = source_run(runs)
+    best = ev.best_epoch(history, src).first()
+    row = src.first()
+    if row is None:
+        return spark.createDataFrame([], "source_run_id bigint, epochs int, r2 double, mae double, rmse double, "
+                                         "mape double, accuracy double, precision double, recall double, f1 double")
+    epochs = int(best["best_epoch"] or 1)
+    cfg = _recurrent_cfg({**(row["params"] or {}), "architecture": row["architecture"]})
+    prep = prepared_for(features, params)
+    everything = prep.sequences.persist()
+    model = fit_recurrent(everything, None, _n_components(prep), len(prep.features), cfg, epochs, patience=epochs)
+    everything.unpersist()
+    metrics = ["r2", "mae", "rmse", "mape", "accuracy", "precision", "recall", "f1"]
+    run = {"run_id": new_run_id(), "name": f"{row['name']}-full", "architecture": row["architecture"],
+           "mode": "full", "status": "completed", "created_at": dt.datetime.now(), "source_run_id": row["run_id"],
+           "params": {**(row["params"] or {}), "epochs": epochs, "source_run": row["run_id"]},
+           "duration_sec": None, **{m: row[m] for m in metrics}}
+    save_recurrent(spark, model, prep, os.path.join(new_output_dir(spark, "refit"), "bundle"), run)
+    record_run(spark, run)
+    return src.select(F.col("run_id").cast("bigint").alias("source_run_id"), F.lit(epochs).cast("int").alias("epochs"),
+                      *[F.col(m).cast("double") for m in metrics])

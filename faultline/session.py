@@ -67,3 +67,15 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partition count for explicitly partitioned stages (the panel and windows)."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, job: str):
+    """Write ``df`` once as Parquet in a fresh shared folder and return it read back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and computes the plan exactly once, unlike an RDD
+    checkpoint, which evaluates it a second time to write it.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
