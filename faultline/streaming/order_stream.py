@@ -77,7 +77,8 @@ def read_lines(spark: SparkSession, path: str, schema, max_files: int | None = N
     if _is_file(spark, path):
         # A single file streams through a one-file glob rooted at its folder.
         return reader.option("basePath", os.path.dirname(path.rstrip("/"))).parquet(path + "*")
-    return reader.parquet(path)
+    # Arrivals may land in sub-folders (one per delivery), so the folder is listed recursively.
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
