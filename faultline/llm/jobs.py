@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import toxicity
+from faultline.llm import secrets, toxicity
 from faultline.llm.contamination import find_passages, hit_words
 from faultline.llm.html_text import article_text
+from faultline.llm.lattice_lm import score_documents
 from faultline.llm.sentencepiece_codec import round_trip
 from faultline.llm.simhash import near_duplicates
 from faultline.llm.warc import read_archives, write_archives
+from faultline.llm.weighted_sampling import as_text, compare_with_edits
 from faultline.session import new_output_dir
 from faultline.sources.tables import load
 
@@ -86,3 +88,24 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     pages = load(spark, root, "pages")
     return pages.select("page_id", "url", article_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of every document under a piece model learned from those that aren't held out."""
+    scored = score_documents(load(spark, root, "documents"), ~held_out(F.col("doc_id"), 7), piece_model())
+    return scored.select("doc_id", held_out(F.col("doc_id"), 7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def fingerprint_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weighted fingerprint, and how it moves when a quarter of the text is replaced."""
+    return compare_with_edits(load(spark, root, "documents")).select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("samples")).alias("fingerprint"),
+        as_text(F.col("edited_samples")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every string in the documents that could be a credential, without showing it, and whether it is one."""
+    found = secrets.scan(load(spark, root, "documents"))
+    return found.select("doc_id", "word_number", F.sha2("value", 256).alias("value_sha256"),
+                        F.col("length").cast("bigint").alias("length"), "score", "is_secret")
