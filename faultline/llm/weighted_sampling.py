@@ -90,8 +90,9 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     text and each give a row; rows without an id come last.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                       F.coalesce(F.col(doc_id).cast("bigint"), F.lit((1 << 63) - 1)).alias("place"))
+    last_place = (1 << 63) - 1
+    docs = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"),
+                       F.coalesce(F.col(doc_id).cast("bigint"), F.lit(last_place)).alias("place"))
     # Ranges of ids become shards. The first document of each also goes to the shard before, as the next of its last.
     count = 4 * shuffle_partitions(spark)
     least, cuts = docs.agg(F.min("place"), F.percentile_approx(
@@ -103,7 +104,8 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     home = F.struct(F.col("own").alias("shard"), F.lit(False).alias("guest"))
     dealt = docs.withColumn("own", own).withColumn("to", F.explode(F.when(
         F.array_contains(bounds, F.col("place")), F.array(home, guest)).otherwise(F.array(home))))
-    dealt = dealt.select("doc_id", "text", "place", "to.shard", "to.guest").repartition(shuffle_partitions(spark), "shard")
+    # Both uses below need all four columns, so Spark deals the texts out once.
+    dealt = dealt.select("text", "place", "to.shard", "to.guest").repartition(count, "shard")
     order = Window.partitionBy("shard").orderBy("guest", "place", "text")
     n, cut = F.char_length("text"), F.floor(F.char_length("text") / 4).cast("int")
     rows = dealt.withColumns({"row": F.row_number().over(order), "next": F.lead("text").over(order)})
@@ -116,7 +118,7 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         F.filter("p", lambda x: x["version"] == version), lambda x: x["samples"])), 1, samples)
     prints = prints.select("shard", "row", of(0).alias("samples"), of(1).alias("edited_samples"))
     prints = prints.withColumn("following", F.lead("samples").over(Window.partitionBy("shard").orderBy("row")))
-    facts = rows.where("not guest").select("shard", "row", "doc_id", n.cast("bigint").alias("n_chars"),
+    facts = rows.where("not guest").select("shard", "row", F.nullif("place", F.lit(last_place)).alias("doc_id"), n.cast("bigint").alias("n_chars"),
                                            F.sha2("edited", 256).alias("edited_sha256"))
     return facts.join(prints, ["shard", "row"]).select(
         "doc_id", "n_chars", "edited_sha256", "samples", "edited_samples",
