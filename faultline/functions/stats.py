@@ -25,7 +25,10 @@ def histogram(df: DataFrame, col: str, bins: int, lo: Column | None = None, hi:
     lo_s = bounds.select(F.when(flat, F.col("mn") - 0.5).otherwise(F.col("mn"))).scalar()
     hi_s = bounds.select(F.when(flat, F.col("mx") + 0.5).otherwise(F.col("mx"))).scalar()
     width = (hi_s - lo_s) / F.lit(float(bins))
-    idx = F.least(F.floor((F.col("v") - lo_s) / width).cast("int"), F.lit(bins - 1))
+    near = F.floor((F.col("v") - lo_s) / width).cast("int")
+    # The rounded width can put a value beside its edge one bin off, so the edges themselves decide.
+    idx = near + F.when(F.col("v") < lo_s + near * width, -1).when(F.col("v") >= lo_s + (near + 1) * width, 1).otherwise(0)
+    idx = F.greatest(F.least(idx, F.lit(bins - 1)), F.lit(0))
     counts = values.select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return spine.join(counts, "bin", "left").select(

@@ -127,7 +127,7 @@ def correlation_matrix(features: DataFrame, cols=CORRELATION_COLUMNS) -> DataFra
     MLlib's ``Correlation`` computes the matrix in one distributed
     aggregation (a tree-aggregated Gramian of the assembled vectors); only the
     k x k matrix reaches the driver, and it becomes a long table of k^2 rows.
-    A zero deviation (constant column) gives NaN there, reported as null.
+    A constant column has no correlation, not even with itself, so it gives null.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
@@ -136,11 +136,12 @@ def correlation_matrix(features: DataFrame, cols=CORRELATION_COLUMNS) -> DataFra
     vec = VectorAssembler(inputCols=list(cols), outputCol="v").transform(
         features.select(*[F.col(c).cast("double") for c in cols]))
     matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    constant = features.agg(*(F.min(c).eqNullSafe(F.max(c)).alias(c) for c in cols)).first()
     rows = []
     for i, x in enumerate(cols):
         for j, y in enumerate(cols):
             v = float(matrix[i][j])
-            rows.append((x, y, None if v != v else v))
+            rows.append((x, y, None if v != v or constant[x] or constant[y] else v))
     return spark.createDataFrame(rows, "x string, y string, corr double").select(
         "x", "y", F.bround("corr", 3).alias("corr"))
 

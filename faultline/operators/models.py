@@ -51,7 +51,7 @@ def _pipeline(learner: str, params: dict) -> Pipeline:
     else:
         reg = LinearRegression(featuresCol="features", labelCol="y", weightCol="weight",
                                regParam=float(params.get("reg_param", 1e-3)),
-                               elasticNetParam=0.0, solver="normal", standardization=True)
+                               elasticNetParam=0.0, solver="auto", standardization=True)
     return Pipeline(stages=[enc, asm, reg])
 
 

@@ -63,7 +63,7 @@ def run_feature_build(wo: DataFrame, equipment: DataFrame, params: BuildParams =
 def feature_table(spark: SparkSession, wo: DataFrame, equipment: DataFrame,
                   params: BuildParams = BuildParams()) -> DataFrame:
     """The stored feature table for these inputs and parameters (built once per session)."""
-    key = (id(spark), _plan_key(wo), _plan_key(equipment), params)
+    key = (id(spark), plan_key(wo), plan_key(equipment), params)
     hit = _BUILT.get(key)
     if hit is not None:
         return hit
@@ -79,8 +79,9 @@ def forget_features(spark: SparkSession | None = None) -> None:
             del _BUILT[k]
 
 
-def _plan_key(df: DataFrame) -> str:
-    return df.semanticHash().__str__() if hasattr(df, "semanticHash") else str(id(df))
+def plan_key(df: DataFrame) -> tuple:
+    """The plan and the files it reads, so that a folder with new files is another input."""
+    return df.semanticHash(), tuple(sorted(df.inputFiles()))
 
 
 _BUILT: dict = {}

@@ -26,7 +26,8 @@ def ingest_work_orders(raw: DataFrame, out_dir: str | None = None) -> DataFrame:
     typed = ex.ingest_batches(raw)
     path = os.path.join(out_dir or new_output_dir(spark, "ingest"), "work_orders")
     typed.write.mode("errorifexists").partitionBy("batch_id").parquet(path)
-    return spark.read.parquet(path).select(*typed.columns)
+    # A partition column comes back as the narrowest type that fits its values.
+    return spark.read.parquet(path).select(*(F.col(c).cast(typed.schema[c].dataType) for c in typed.columns))
 
 
 def ingest_equipment(equipment: DataFrame, out_dir: str | None = None) -> DataFrame:

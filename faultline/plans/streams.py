@@ -15,7 +15,7 @@ def run_order_stream(spark: SparkSession, batches_path: str, base_log_path: str,
                      out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Ingest every available batch line into a log; returns the added lines."""
     out_dir = out_dir or new_output_dir(spark, "order_stream")
-    schema = spark.read.parquet(batches_path).schema
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(batches_path).schema
     q = st.start_order_stream(spark, batches_path, base_log_path, os.path.join(out_dir, "log"),
                               os.path.join(out_dir, "checkpoint"), schema, max_files)
     q.awaitTermination()
@@ -33,7 +33,7 @@ def added_lines(spark: SparkSession, log_path: str) -> DataFrame:
 def run_daily_failures(spark: SparkSession, batches_path: str, out_dir: str | None = None,
                        max_files: int | None = None) -> DataFrame:
     out_dir = out_dir or new_output_dir(spark, "daily_failures")
-    schema = spark.read.parquet(batches_path).schema
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(batches_path).schema
     q = st.start_daily_failures(spark, batches_path, os.path.join(out_dir, "counts"),
                                 os.path.join(out_dir, "checkpoint"), schema, max_files)
     q.awaitTermination()

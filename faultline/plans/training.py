@@ -19,6 +19,7 @@ from faultline.config import SequenceParams
 from faultline.operators import evaluation as ev
 from faultline.operators import models as mdl
 from faultline.operators import sequences as seq
+from faultline.plans.jobs import plan_key
 from faultline.plans.preprocessing import Prepared, prepare_sequences
 from faultline.session import new_output_dir, shared_dir
 from faultline.sources import sinks
@@ -33,7 +34,7 @@ _PREPARED: dict = {}
 
 def prepared_for(features: DataFrame, params: SequenceParams = SequenceParams()) -> Prepared:
     """The stored sequence table for this feature table and parameters (prepared once per session)."""
-    key = (id(features.sparkSession), features.semanticHash(), params)
+    key = (id(features.sparkSession), plan_key(features), params)
     if key not in _PREPARED:
         _PREPARED[key] = prepare_sequences(features, params)
     return _PREPARED[key]

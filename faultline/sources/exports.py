@@ -101,7 +101,7 @@ def read_checked_export(spark: SparkSession, path: str, required=None) -> DataFr
     line = header[0].lstrip("\ufeff")
     sep = ";" if len(line.split(",")) == 1 and len(line.split(";")) > 1 else ","
     df = (spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-          .option("encoding", "UTF-8").csv(path))
+          .option("escape", '"').option("multiLine", True).option("encoding", "UTF-8").csv(path))
     df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
     if required:
         check_columns(df, required, path)

@@ -28,7 +28,8 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def write_features_text(features: DataFrame, path: str, drop=DERIVED_ON_LOAD) -> None:
     """The feature table as ';'-separated text with a header, without the columns rebuilt on load."""
-    features.drop(*drop).write.mode("errorifexists").option("header", True).option("sep", ";").csv(path)
+    features.drop(*drop).write.mode("errorifexists").option("header", True).option("sep", ";").options(
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def read_features_text(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +52,8 @@ def with_abs_error(pred: DataFrame) -> DataFrame:
 def write_predictions(pred: DataFrame, path: str) -> None:
     """Predictions as a Parquet table and as ';' text, keys beside every value."""
     pred.write.mode("errorifexists").parquet(os.path.join(path, "table"))
-    pred.write.mode("errorifexists").option("header", True).option("sep", ";").csv(os.path.join(path, "text"))
+    pred.write.mode("errorifexists").option("header", True).option("sep", ";").options(
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(os.path.join(path, "text"))
 
 
 def read_predictions(spark: SparkSession, path: str, fmt: str = "table") -> DataFrame:

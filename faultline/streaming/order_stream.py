@@ -9,9 +9,8 @@ progress lives in the query checkpoint, and a replayed micro-batch adds
 nothing because its lines are already in the log.
 
 ``stream_daily_failures`` keeps a running count of component-level lines per
-declaration day. Redelivered copies are dropped within a watermark on arrival
-time; the per-day state is bounded by the calendar, so lines declared months
-before they arrive still update their day.
+declaration day. Lines are stored with their key, so lines that arrive late,
+out of order or twice count exactly once.
 """
 
 from __future__ import annotations
@@ -98,35 +97,30 @@ def start_order_stream(spark: SparkSession, batches_path: str, base_log_path: st
     return writer.start()
 
 
-def daily_failure_counts(typed: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Running count of level 3-4 lines with a declaration, per declaration day."""
-    # Watermarks need a session-zone timestamp; arrival times are stored without a zone (UTC).
-    dedup = (typed.withColumn("arrived", F.col("received_at").cast("timestamp"))
-             .withWatermark("arrived", lateness)
-             .dropDuplicatesWithinWatermark(["batch_id", "line_no"]))
-    return (dedup.filter(F.col("level").isin(3, 4) & F.col("declared_at").isNotNull())
-            .groupBy(F.to_date("declared_at").alias("date")).agg(F.count(F.lit(1)).alias("n")))
+def failure_lines(typed: DataFrame) -> DataFrame:
+    """Level 3-4 lines with a declaration: their key in the delivery and their day."""
+    return typed.filter(F.col("level").isin(3, 4) & F.col("declared_at").isNotNull()).select(
+        "batch_id", "line_no", F.to_date("declared_at").alias("date"))
 
 
 def start_daily_failures(spark: SparkSession, batches_path: str, out_path: str, checkpoint: str, schema,
                          max_files: int | None = None, once: bool = True) -> StreamingQuery:
-    """Keep per-day counts; each micro-batch writes its updated days under its epoch."""
-    raw = read_lines(spark, batches_path, schema, max_files)
-    typed = ex.type_lines(ex.normalize_export(raw))
-    counts = daily_failure_counts(typed)
+    """Collect the failure lines below ``out_path``, from which ``current_daily_counts`` reads the state.
+
+    Lines of any age count. A line that arrives again, or is written again
+    after a stop, keeps its key and so counts once.
+    """
+    typed = ex.type_lines(ex.normalize_export(read_lines(spark, batches_path, schema, max_files)))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        target = os.path.join(out_path, f"epoch={epoch_id}")
-        if not _exists(spark, target):
-            batch.write.mode("errorifexists").parquet(target)
+        batch.distinct().write.mode("append").parquet(out_path)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = failure_lines(typed).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def current_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Latest count per day across the epochs written so far."""
-    updates = spark.read.parquet(out_path)
-    return updates.groupBy("date").agg(F.max_by("n", "epoch").alias("n")).select(
-        "date", F.col("n").cast("bigint"))
+    """Failures per declaration day over all lines that have arrived so far."""
+    lines = spark.read.parquet(out_path).dropDuplicates(["batch_id", "line_no"])
+    return lines.groupBy("date").agg(F.count(F.lit(1)).alias("n"))

@@ -38,4 +38,4 @@ def test_daily_counts_equal_batch_count(spark):
     typed = ex.ingest_batches(tables.order_batches(spark, root))
     want = (typed.filter(F.col("level").isin(3, 4) & F.col("declared_at").isNotNull())
             .groupBy(F.to_date("declared_at").alias("date")).agg(F.count(F.lit(1)).cast("bigint").alias("n")))
-    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
