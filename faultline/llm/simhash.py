@@ -29,6 +29,8 @@ SEED = 42
 MAX_BITS = 3
 #: Fingerprints sampled to plan the parts; the search itself covers all.
 PLAN_SAMPLE = 2_000
+#: Masks of one part at most: each is a column expression and a row per fingerprint.
+MOST_MASKS = 64
 #: Fingerprints of one bucket that a task compares at once; larger buckets are compared in blocks.
 BLOCK = 20_000
 
@@ -112,6 +114,7 @@ def plan_parts(sample: np.ndarray, total: int, max_bits: int = MAX_BITS) -> list
             apart = np.bincount(np.rint(len(group) - same[np.triu_indices(len(own), 1)]).astype(int), minlength=64)
             near = np.cumsum(apart)[:max_bits + 1] / pairs + 2.0 ** -len(group)
             probes = np.array([comb(len(group), t) for t in range(max_bits + 1)], float)
+            probes[probes > MOST_MASKS] = np.inf
             cost[k] = [0, *(near * total * total / 2 + 20 * probes * total)]
         plans = {0: (0.0, [])}  # by the sum of thresholds plus one
         for k in range(count):
