@@ -92,7 +92,7 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """The probability of every document under a piece model learned from those that aren't held out."""
-    scored = score_documents(load(spark, root, "documents"), ~held_out(F.col("doc_id"), 7), piece_model())
+    scored = score_documents(load(spark, root, "documents"), ~held_out(F.col("doc_id"), 7), piece_model(), group="lang")
     return scored.select("doc_id", held_out(F.col("doc_id"), 7).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 

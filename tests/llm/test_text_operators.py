@@ -135,6 +135,23 @@ def test_rare_and_frequent_words_score_alike(spark, odd):
         assert a == pytest.approx(b)
 
 
+def test_likelihoods_tell_languages_apart(spark):
+    """Unseen texts of two made-up languages are likelier if training texts are told apart, whatever they say of themselves."""
+    rng = random.Random(5)
+    parts = {"x": ["ka", "lo", "mi", "tu"], "y": ["ber", "sch", "ung", "ein"], None: ["ka", "lo", "mi", "tu"]}
+    text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=rng.randrange(1, 6))) for _ in range(60))
+    rows = [(k, lang, text(lang)) for k, lang in enumerate(["x", "y", None] * 80)]
+    docs = spark.createDataFrame(rows, "doc_id int, lang string, text string")
+    learn = F.col("doc_id") % 4 != 0
+    total = lambda docs, group: score_documents(docs, learn, MODEL, group=group).where("not learned").agg(
+        F.sum("score"), F.sum("base_score"), F.count("score")).first()
+    apart, together = total(docs, "lang"), total(docs, None)
+    assert apart[0] > together[0] and apart[2] == 60
+    unsaid = docs.withColumn("lang", F.when(learn, F.col("lang")))
+    assert total(unsaid, "lang")[0] == pytest.approx(apart[0])
+    assert score_documents(docs.limit(0), learn, MODEL, group="lang").count() == 0
+
+
 def test_weighted_fingerprints(spark, odd):
     got = compare_with_edits(odd).orderBy("doc_id").collect()
     assert len(got) == 10
