@@ -7,30 +7,35 @@ multiplied by ``over`` where the prediction exceeds the truth.
 
 Training is synchronous model averaging: each epoch the current weights are
 broadcast, every partition of the training windows runs Adam steps over its
-own rows (NumPy inside ``mapInPandas``, Arrow batches in and out) and returns
-its updated weights and row count, and the driver averages them by rows.
-Only weights travel through the driver (one vector per partition); the
-windows stay on the executors. Validation loss and MAE are one distributed
-aggregate per epoch. Early stopping keeps the best validation epoch; the
-learning rate halves after four flat epochs, down to 1e-6.
+own rows, one Arrow batch after the other, and returns its updated weights
+and row count, and the driver averages them by rows. Only weights travel
+through the driver (one vector per partition); the windows stay on the
+executors. Validation loss and MAE are one distributed aggregate per epoch.
+Early stopping keeps the best validation epoch; the learning rate halves
+after four flat epochs, down to 1e-6.
+
+A search over settings trains many small models instead: each one in a task
+of its own, on a bounded sample of the windows that all tasks share.
 """
 
 from __future__ import annotations
 
 import io
-import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.session import materialize
+
 
 # ---- NumPy network ---------------------------------------------------------------------
 
 def _sig(x):
-    return 1.0 / (1.0 + np.exp(-x))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 def init_params(cell: str, n_in: int, units: int, layers: int, n_comp: int, emb: int, seed: int) -> dict:
@@ -56,83 +61,79 @@ def init_params(cell: str, n_in: int, units: int, layers: int, n_comp: int, emb:
 
 
 def _layer_forward(cell, x, Wx, Wh, b, units):
-    B, T, _ = x.shape
-    h = np.zeros((B, units))
-    c = np.zeros((B, units))
-    hs, cache = [], []
+    """Hidden states of one layer for ``x`` (steps, rows, inputs), and what the way back needs."""
+    T, B, D = x.shape
+    zx = (x.reshape(T * B, D) @ Wx + b).reshape(T, B, -1)
+    hs = np.zeros((T + 1, B, units), x.dtype)  # hs[t] is the state before step t
+    c = np.zeros((B, units), x.dtype)
+    cache = []
     for t in range(T):
+        h = hs[t]
         if cell == "LSTM":
-            z = x[:, t] @ Wx + h @ Wh + b
-            i, f, g, o = _sig(z[:, :units]), _sig(z[:, units:2 * units]), np.tanh(z[:, 2 * units:3 * units]), \
-                _sig(z[:, 3 * units:])
+            z = zx[t] + h @ Wh
+            i_f, g, o = _sig(z[:, :2 * units]), np.tanh(z[:, 2 * units:3 * units]), _sig(z[:, 3 * units:])
+            i, f = i_f[:, :units], i_f[:, units:]
             c_new = f * c + i * g
             tc = np.tanh(c_new)
-            h_new = o * tc
-            cache.append((x[:, t], h, c, i, f, g, o, tc))
+            hs[t + 1] = o * tc
+            cache.append((c, i, f, g, o, tc))
             c = c_new
         else:
-            zx = x[:, t] @ Wx + b
-            zh = h @ Wh[:, :2 * units]
-            zg = _sig(zx[:, :2 * units] + zh)
+            zg = _sig(zx[t, :, :2 * units] + h @ Wh[:, :2 * units])
             zt, r = zg[:, :units], zg[:, units:]
-            n = np.tanh(zx[:, 2 * units:] + (r * h) @ Wh[:, 2 * units:])
-            h_new = (1 - zt) * n + zt * h
-            cache.append((x[:, t], h, zt, r, n))
-        h = h_new
-        hs.append(h)
-    return np.stack(hs, axis=1), cache
-
-
-def _layer_backward(cell, dhs, cache, Wx, Wh, units):
-    B, T, _ = dhs.shape
-    dWx, dWh = np.zeros_like(Wx), np.zeros_like(Wh)
-    db = np.zeros(Wx.shape[1])
-    dx = np.zeros((B, T, Wx.shape[0]))
-    dh_next = np.zeros((B, units))
-    dc_next = np.zeros((B, units))
+            n = np.tanh(zx[t, :, 2 * units:] + (r * h) @ Wh[:, 2 * units:])
+            hs[t + 1] = (1 - zt) * n + zt * h
+            cache.append((zt, r, n))
+    return hs[1:], (x, hs, cache)
+
+
+def _layer_backward(cell, dhs, saved, Wx, Wh, units):
+    x, hs, cache = saved
+    T, B, D = x.shape
+    dz = np.zeros((T, B, Wx.shape[1]), x.dtype)
+    dh_next = np.zeros((B, units), x.dtype)
+    dc_next = np.zeros((B, units), x.dtype)
     for t in reversed(range(T)):
-        dh = dhs[:, t] + dh_next
+        dh = dhs[t] + dh_next
         if cell == "LSTM":
-            xt, hp, cp, i, f, g, o, tc = cache[t]
-            do = dh * tc
-            dc = dh * o * (1 - tc ** 2) + dc_next
-            dz = np.concatenate([dc * g * i * (1 - i), dc * cp * f * (1 - f), dc * i * (1 - g ** 2),
-                                 do * o * (1 - o)], axis=1)
-            dWx += xt.T @ dz
-            dWh += hp.T @ dz
-            db += dz.sum(0)
-            dx[:, t] = dz @ Wx.T
-            dh_next = dz @ Wh.T
+            cp, i, f, g, o, tc = cache[t]
+            dc = dh * o * (1 - tc * tc) + dc_next
+            dz[t, :, :units] = dc * g * i * (1 - i)
+            dz[t, :, units:2 * units] = dc * cp * f * (1 - f)
+            dz[t, :, 2 * units:3 * units] = dc * i * (1 - g * g)
+            dz[t, :, 3 * units:] = dh * tc * o * (1 - o)
+            dh_next = dz[t] @ Wh.T
             dc_next = dc * f
         else:
-            xt, hp, zt, r, n = cache[t]
-            dn = dh * (1 - zt) * (1 - n ** 2)
-            dzt = dh * (hp - n) * zt * (1 - zt)
-            Un = Wh[:, 2 * units:]
-            drh = dn @ Un.T
-            dr = drh * hp * r * (1 - r)
-            dg = np.concatenate([dzt, dr], axis=1)
-            dWx += xt.T @ np.concatenate([dg, dn], axis=1)
-            db += np.concatenate([dg, dn], axis=1).sum(0)
-            dWh[:, :2 * units] += hp.T @ dg
-            dWh[:, 2 * units:] += (r * hp).T @ dn
-            dx[:, t] = np.concatenate([dg, dn], axis=1) @ Wx.T
-            dh_next = dh * zt + drh * r + dg @ Wh[:, :2 * units].T
-    return dx, dWx, dWh, db
+            zt, r, n = cache[t]
+            h = hs[t]
+            dn = dh * (1 - zt) * (1 - n * n)
+            drh = dn @ Wh[:, 2 * units:].T
+            dz[t, :, :units] = dh * (h - n) * zt * (1 - zt)
+            dz[t, :, units:2 * units] = drh * h * r * (1 - r)
+            dz[t, :, 2 * units:] = dn
+            dh_next = dh * zt + drh * r + dz[t, :, :2 * units] @ Wh[:, :2 * units].T
+    flat, before = dz.reshape(T * B, -1), hs[:-1].reshape(T * B, units)
+    if cell == "LSTM":
+        dWh = before.T @ flat
+    else:
+        reset = np.concatenate([r for _, r, _ in cache]) * before
+        dWh = np.concatenate([before.T @ flat[:, :2 * units], reset.T @ flat[:, 2 * units:]], axis=1)
+    return (flat @ Wx.T).reshape(T, B, D), x.reshape(T * B, D).T @ flat, dWh, flat.sum(0)
 
 
 def forward(p: dict, cfg: dict, x: np.ndarray, comp: np.ndarray, train: bool = False, rng=None):
-    cell, units, layers = cfg["cell"], cfg["units"], cfg["layers"]
+    """Predictions for windows ``x`` (rows, steps, features) of the components ``comp``."""
+    h = np.ascontiguousarray(x.transpose(1, 0, 2))
     caches = []
-    h = x
-    for li in range(layers):
-        h, cache = _layer_forward(cell, h, p[f"rnn{li}_wx"], p[f"rnn{li}_wh"], p[f"rnn{li}_b"], units)
-        caches.append((cache, h))
-    last = h[:, -1]
+    for li in range(cfg["layers"]):
+        h, cache = _layer_forward(cfg["cell"], h, p[f"rnn{li}_wx"], p[f"rnn{li}_wh"], p[f"rnn{li}_b"], cfg["units"])
+        caches.append(cache)
+    last = h[-1]
     mask = None
     if train and cfg.get("dropout", 0) > 0:
         keep = 1.0 - cfg["dropout"]
-        mask = (rng.random(last.shape) < keep) / keep
+        mask = ((rng.random(last.shape) < keep) / keep).astype(last.dtype)
         last = last * mask
     comp = np.clip(comp, 0, p["E"].shape[0] - 1)
     z = np.concatenate([last, p["E"][comp]], axis=1)
@@ -142,18 +143,23 @@ def forward(p: dict, cfg: dict, x: np.ndarray, comp: np.ndarray, train: bool = F
     return y, (caches, mask, z, a_pre, a, comp)
 
 
+def _row_loss(e: np.ndarray, w: np.ndarray, over: float | None) -> np.ndarray:
+    """Weights of the squared errors ``e``: ``over`` times as much where the prediction is too high."""
+    return w * np.where(e > 0, over, 1.0).astype(e.dtype) if over else w
+
+
 def loss_and_grads(p: dict, cfg: dict, x, comp, t, w, rng=None, over: float | None = None):
+    """The loss, its gradients and the error of each row."""
     y, (caches, mask, z, a_pre, a, comp) = forward(p, cfg, x, comp, train=True, rng=rng)
     e = y - t
-    m = np.where(e > 0, over, 1.0) if over else np.ones_like(e)
+    m = _row_loss(e, w, over)
     wsum = w.sum()
-    loss = float((w * m * e ** 2).sum() / wsum)
-    dy = 2 * w * m * e / wsum
+    loss = float((m * e ** 2).sum() / wsum)
+    dy = 2 * m * e / wsum
     g = {}
     g["W2"] = a.T @ dy[:, None]
     g["b2"] = np.array([dy.sum()])
-    da = dy[:, None] @ p["W2"].T
-    da_pre = da * (a_pre > 0)
+    da_pre = (dy[:, None] @ p["W2"].T) * (a_pre > 0)
     g["W1"] = z.T @ da_pre
     g["b1"] = da_pre.sum(0)
     dz = da_pre @ p["W1"].T
@@ -163,37 +169,38 @@ def loss_and_grads(p: dict, cfg: dict, x, comp, t, w, rng=None, over: float | No
         dlast = dlast * mask
     g["E"] = np.zeros_like(p["E"])
     np.add.at(g["E"], comp, dz[:, units:])
-    T = x.shape[1]
-    dh = np.zeros((x.shape[0], T, units))
-    dh[:, -1] = dlast
+    dh = np.zeros((x.shape[1], x.shape[0], units), x.dtype)
+    dh[-1] = dlast
     for li in reversed(range(cfg["layers"])):
-        cache, _ = caches[li]
-        dx, dWx, dWh, db = _layer_backward(cfg["cell"], dh, cache, p[f"rnn{li}_wx"], p[f"rnn{li}_wh"], units)
-        g[f"rnn{li}_wx"], g[f"rnn{li}_wh"], g[f"rnn{li}_b"] = dWx, dWh, db
-        dh = dx
-    return loss, g
-
-
-def adam_epoch(p: dict, cfg: dict, x, comp, t, w, lr: float, seed: int, over=None) -> dict:
-    """Adam over one pass of mini-batches (shuffled by ``seed``); returns updated weights."""
-    rng = np.random.default_rng(seed)
-    p = {k: v.copy() for k, v in p.items()}
-    mom = {k: np.zeros_like(v) for k, v in p.items()}
-    vel = {k: np.zeros_like(v) for k, v in p.items()}
-    order = rng.permutation(len(t))
-    bs = cfg.get("batch_size", 64)
-    step = 0
-    for s in range(0, len(order), bs):
-        idx = order[s:s + bs]
-        _, g = loss_and_grads(p, cfg, x[idx], comp[idx], t[idx], w[idx], rng, over)
-        step += 1
-        for k in p:
-            mom[k] = 0.9 * mom[k] + 0.1 * g[k]
-            vel[k] = 0.999 * vel[k] + 0.001 * g[k] ** 2
-            mh = mom[k] / (1 - 0.9 ** step)
-            vh = vel[k] / (1 - 0.999 ** step)
-            p[k] -= lr * mh / (np.sqrt(vh) + 1e-7)
-    return p
+        dh, g[f"rnn{li}_wx"], g[f"rnn{li}_wh"], g[f"rnn{li}_b"] = _layer_backward(
+            cfg["cell"], dh, caches[li], p[f"rnn{li}_wx"], p[f"rnn{li}_wh"], units)
+    return loss, g, e
+
+
+class Adam:
+    """Adam steps over mini-batches, in single precision, with running sums of the training errors."""
+
+    def __init__(self, p: dict, cfg: dict, lr: float, seed: int, over: float | None = None):
+        self.p = {k: v.astype(np.float32) for k, v in p.items()}
+        self.cfg, self.lr, self.over, self.rng = cfg, lr, over, np.random.default_rng(seed)
+        self.mom = {k: np.zeros_like(v) for k, v in self.p.items()}
+        self.vel = {k: np.zeros_like(v) for k, v in self.p.items()}
+        self.step, self.sums = 0, np.zeros(4)
+
+    def pass_over(self, x, comp, t, w) -> None:
+        """One pass over the rows, in random order."""
+        order, size = self.rng.permutation(len(t)), self.cfg.get("batch_size", 64)
+        for s in range(0, len(order), size):
+            idx = order[s:s + size]
+            loss, g, e = loss_and_grads(self.p, self.cfg, x[idx], comp[idx], t[idx], w[idx], self.rng, self.over)
+            wsum = float(w[idx].sum())
+            self.sums += loss * wsum, wsum, float(np.abs(e).sum()), len(idx)
+            self.step += 1
+            rate = self.lr * np.sqrt(1 - 0.999 ** self.step) / (1 - 0.9 ** self.step)
+            for k, v in self.p.items():
+                self.mom[k] += 0.1 * (g[k] - self.mom[k])
+                self.vel[k] += 0.001 * (g[k] * g[k] - self.vel[k])
+                v -= (float(rate) * self.mom[k] / (np.sqrt(self.vel[k]) + 1e-7)).astype(np.float32)
 
 
 def _pack(p: dict) -> bytes:
@@ -207,14 +214,22 @@ def _unpack(b: bytes) -> dict:
         return {k: z[k] for k in z.files}
 
 
-def _arrays(pdf: pd.DataFrame):
-    x = np.stack([np.stack(v) for v in pdf["x"].to_numpy()]).astype(np.float64)
-    return x, pdf["component_idx"].to_numpy().astype(np.int64), pdf["y"].to_numpy().astype(np.float64), \
-        pdf["weight"].to_numpy().astype(np.float64)
+def _arrays(batch: pa.RecordBatch | pa.Table):
+    """Windows (rows, steps, features), component indices, targets and weights of an Arrow batch."""
+    if isinstance(batch, pa.Table):
+        batch = batch.combine_chunks().to_batches()[0]
+    steps = batch["x"].flatten()
+    x = steps.flatten().to_numpy(zero_copy_only=False).astype(np.float32)
+    x = x.reshape(len(batch["x"]), len(steps) // len(batch["x"]), -1)
+    number = lambda name, kind: batch[name].to_numpy(zero_copy_only=False).astype(kind)
+    return x, number("component_idx", np.int64), number("y", np.float32), number("weight", np.float32)
 
 
 # ---- Spark training loop ----------------------------------------------------------------
 
+_COLUMNS = ("x", "component_idx", "y", "weight")
+
+
 @dataclass
 class RecurrentModel:
     params: dict
@@ -223,72 +238,71 @@ class RecurrentModel:
     best_epoch: int = 0
 
 
-def _train_partitions(windows: DataFrame, bc, cfg: dict, lr: float, epoch: int, over):
-    def run(batches):
-        parts = [b for b in batches]
-        if not parts:
-            return
-        pdf = pd.concat(parts)
-        if pdf.empty:
-            return
-        x, c, t, w = _arrays(pdf)
-        seed = int(cfg.get("seed", 42)) * 1000 + epoch * 7919 + zlib.crc32(str(pdf["component"].iloc[0]).encode()) % 997
-        p = adam_epoch(bc.value, cfg, x, c, t, w, lr, seed, over)
-        yield pd.DataFrame({"n": [len(t)], "weights": [_pack(p)]})
-    return windows.select("x", "component_idx", "y", "weight", "component").mapInPandas(
-        run, "n long, weights binary")
+def _train_partitions(windows: DataFrame, bc, cfg: dict, lr: float, epoch: int, over) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        adam = None
+        for batch in batches:
+            if batch.num_rows:
+                arrays = _arrays(batch)
+                adam = adam or Adam(bc.value, cfg, lr, int(cfg["seed"]) * 1000 + epoch * 7919 + int(arrays[1][0]), over)
+                adam.pass_over(*arrays)
+        if adam:
+            yield pa.RecordBatch.from_pylist([{"weights": _pack(adam.p), "sums": adam.sums.tolist()}], pa.schema(
+                [("weights", pa.binary()), ("sums", pa.list_(pa.float64()))]))
+    return windows.select(*_COLUMNS).mapInArrow(run, "weights binary, sums array<double>")
 
 
 def _scored_sums(windows: DataFrame, bc, cfg: dict, over) -> DataFrame:
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x, c, t, w = _arrays(pdf)
-            y, _ = forward(bc.value, cfg, x, c)
-            e = y - t
-            m = np.where(e > 0, over, 1.0) if over else np.ones_like(e)
-            yield pd.DataFrame({"wl": [float((w * m * e ** 2).sum())], "w": [float(w.sum())],
-                                "ae": [float(np.abs(e).sum())], "n": [len(t)]})
-    return windows.select("x", "component_idx", "y", "weight").mapInPandas(
-        run, "wl double, w double, ae double, n long").agg(
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, c, t, w = _arrays(batch)
+                e = forward(bc.value, cfg, x, c)[0] - t
+                yield pa.RecordBatch.from_pylist([{
+                    "wl": float((_row_loss(e, w, over) * e ** 2).sum()), "w": float(w.sum()),
+                    "ae": float(np.abs(e).sum()), "n": len(t)}])
+    return windows.select(*_COLUMNS).mapInArrow(run, "wl double, w double, ae double, n long").agg(
         (F.sum("wl") / F.sum("w")).alias("loss"), (F.sum("ae") / F.sum("n")).alias("mae"))
 
 
+def _settings(cfg: dict) -> dict:
+    return {"cell": "LSTM", "units": 64, "layers": 1, "dropout": 0.2, "embedding_dim": 8, "batch_size": 64,
+            "learning_rate": 1e-3, "seed": 42, **cfg}
+
+
+def _start(cfg: dict, n_components: int, n_features: int) -> dict:
+    return init_params(cfg["cell"], n_features, cfg["units"], cfg["layers"], n_components, cfg["embedding_dim"], cfg["seed"])
+
+
 def fit_recurrent(train: DataFrame, val: DataFrame | None, n_components: int, n_features: int, cfg: dict,
                   epochs: int = 30, patience: int = 6, over: float | None = None,
                   target_span: float = 1.0) -> RecurrentModel:
     """Train with early stopping on ``val`` (or for ``epochs`` when ``val`` is None).
 
-    ``target_span`` converts the scaled MAE into days for the history.
+    ``target_span`` converts the scaled MAE into days for the history. Its
+    training figures are means over the epoch, taken while the weights move.
     """
     spark = train.sparkSession
-    cfg = {"cell": "LSTM", "units": 64, "layers": 1, "dropout": 0.2, "embedding_dim": 8, "batch_size": 64,
-           "learning_rate": 1e-3, "seed": 42, **cfg}
-    p = init_params(cfg["cell"], n_features, cfg["units"], cfg["layers"], n_components, cfg["embedding_dim"],
-                    cfg["seed"])
+    cfg = _settings(cfg)
+    p = _start(cfg, n_components, n_features)
     lr = cfg["learning_rate"]
     best, best_loss, best_epoch, flat, since_best = p, np.inf, 0, 0, 0
     history = []
     for epoch in range(1, epochs + 1):
         bc = spark.sparkContext.broadcast(p)
         rows = _train_partitions(train, bc, cfg, lr, epoch, over).collect()
-        total = sum(r["n"] for r in rows)
-        if total:
-            acc = None
-            for r in rows:
-                q = _unpack(r["weights"])
-                acc = {k: v * r["n"] for k, v in q.items()} if acc is None else \
-                    {k: acc[k] + q[k] * r["n"] for k in acc}
-            p = {k: v / total for k, v in acc.items()}
         bc.unpersist()
-        bc = spark.sparkContext.broadcast(p)
-        tr = _scored_sums(train, bc, cfg, over).first()
-        rec = {"epoch": epoch, "loss": tr["loss"], "mae": tr["mae"] * target_span, "val_loss": None, "val_mae": None}
+        wl, w, ae, n = np.sum([r["sums"] for r in rows], axis=0) if rows else np.zeros(4)
+        if n:
+            parts = [(_unpack(r["weights"]), r["sums"][3] / n) for r in rows]
+            p = {k: sum(q[k] * share for q, share in parts).astype(np.float32) for k in p}
+        rec = {"epoch": epoch, "loss": float(wl / w) if w else None, "mae": float(ae / n * target_span) if n else None,
+               "val_loss": None, "val_mae": None}
         if val is not None:
+            bc = spark.sparkContext.broadcast(p)
             v = _scored_sums(val, bc, cfg, over).first()
             rec["val_loss"], rec["val_mae"] = v["loss"], (v["mae"] or 0.0) * target_span
-        bc.unpersist()
+            bc.unpersist()
         history.append(rec)
         monitored = rec["val_loss"] if val is not None else rec["loss"]
         if monitored is not None and monitored < best_loss - 1e-9:
@@ -305,20 +319,83 @@ def fit_recurrent(train: DataFrame, val: DataFrame | None, n_components: int, n_
     return RecurrentModel(best, cfg, history, best_epoch)
 
 
+def fit_alone(train: tuple, val: tuple, p: dict, cfg: dict, epochs: int, patience: int) -> dict:
+    """Weights of the epoch with the least validation error, trained on arrays in one process."""
+    adam = Adam(p, cfg, cfg["learning_rate"], cfg["seed"])
+    best, least, since_best = adam.p, np.inf, 0
+    for _ in range(epochs):
+        adam.pass_over(*train)
+        error = np.abs(forward(adam.p, cfg, *val[:2])[0] - val[2]).mean() if len(val[2]) else -adam.step
+        if error < least:
+            best, least, since_best = {k: v.copy() for k, v in adam.p.items()}, error, 0
+        else:
+            since_best += 1
+            if since_best >= patience:
+                break
+    return best
+
+
+def search_errors(windows: DataFrame, cuts: list[tuple], trials: list[dict], n_components: int, n_features: int,
+                  epochs: int = 8, patience: int = 2, sample: int = 4_000) -> dict[tuple[int, int], float]:
+    """Mean absolute error (scaled) of each trial's settings on each fold, by (trial, fold) positions.
+
+    ``cuts`` holds the first and last validation date of each fold; it trains
+    on all earlier dates. Models are fitted to at most ``sample`` windows,
+    chosen by a hash of component and date, and each in one task; the errors
+    cover every validation window. A fold without windows has no error.
+    """
+    spark = windows.sparkSession
+    settings = [_settings(t) for t in trials]
+    chosen = windows.orderBy(F.xxhash64("component", "date"), "component", "date").limit(sample).select(*_COLUMNS, "date").toArrow()
+    if not chosen.num_rows:
+        return {}
+    shared = spark.sparkContext.broadcast((_arrays(chosen), chosen["date"].to_numpy().astype("datetime64[D]")))
+    cuts = [tuple(np.datetime64(d, "D") for d in cut) for cut in cuts]
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays, dates = shared.value
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                cfg, (first, last) = settings[number // len(cuts)], cuts[number % len(cuts)]
+                of = lambda rows: tuple(a[rows] for a in arrays)
+                if (dates < first).any():
+                    p = fit_alone(of(dates < first), of((dates >= first) & (dates <= last)),
+                                  _start(cfg, n_components, n_features), cfg, epochs, patience)
+                    yield pa.RecordBatch.from_pylist([{"id": number, "weights": _pack(p)}])
+
+    count = len(settings) * len(cuts)
+    fitted = materialize(spark.range(0, count, 1, count).mapInArrow(train, "id bigint, weights binary"), "search")
+    models = spark.sparkContext.broadcast({r["id"]: _unpack(r["weights"]) for r in fitted.collect()})
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x, c, t, _ = _arrays(batch)
+            dates = batch["date"].to_numpy(zero_copy_only=False).astype("datetime64[D]")
+            for number, p in models.value.items():
+                first, last = cuts[number % len(cuts)]
+                rows = (dates >= first) & (dates <= last)
+                if rows.any():
+                    e = forward(p, settings[number // len(cuts)], x[rows], c[rows])[0] - t[rows]
+                    yield pa.RecordBatch.from_pylist([{"id": number, "ae": float(np.abs(e).sum()), "n": len(e)}])
+
+    errors = windows.select(*_COLUMNS, "date").mapInArrow(score, "id bigint, ae double, n bigint").groupBy("id").agg(
+        (F.sum("ae") / F.sum("n")).alias("mae"))
+    return {divmod(r["id"], len(cuts)): r["mae"] for r in errors.collect()}
+
+
 def predict_scaled(model: RecurrentModel, windows: DataFrame) -> DataFrame:
     """Windows with ``prediction`` (scaled target units), scored in Arrow batches on the executors."""
-    spark = windows.sparkSession
-    bc = spark.sparkContext.broadcast(model.params)
+    bc = windows.sparkSession.sparkContext.broadcast(model.params)
     cfg = model.cfg
-    cols = windows.columns
 
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack([np.stack(v) for v in pdf["x"].to_numpy()]).astype(np.float64)
-            y, _ = forward(bc.value, cfg, x, pdf["component_idx"].to_numpy().astype(np.int64))
-            yield pdf.assign(prediction=y)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x, c, _, _ = _arrays(batch)
+                y = forward(bc.value, cfg, x, c)[0].astype(np.float64)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(y)], names=[*batch.schema.names, "prediction"])
 
-    schema = windows.schema.add("prediction", "double")
-    return windows.select(*cols).mapInPandas(run, schema)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in windows.schema)
+    return windows.mapInArrow(run, f"{fields}, prediction double")

@@ -515,13 +515,14 @@ def fit_recurrent_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tune_rul_model(spark: SparkSession, root: str) -> DataFrame:
-    from faultline.plans.training import tuned_trials
-    return tuned_trials(_features(spark, root))
+    from faultline.plans.training import tune_rul_model as job
+    trials, _ = job(_features(spark, root), _seq_params())
+    return trials
 
 
 def rank_trials(spark: SparkSession, root: str) -> DataFrame:
-    from faultline.plans.training import tuned_trials
-    return ev.rank_trials(tuned_trials(_features(spark, root)))
+    from faultline.plans.training import search_trials
+    return ev.rank_trials(search_trials(_features(spark, root), params=_seq_params()))
 
 
 def refit_all_splits(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ union of them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import time
 import uuid
@@ -21,7 +22,7 @@ from faultline.operators import models as mdl
 from faultline.operators import sequences as seq
 from faultline.plans.jobs import plan_key
 from faultline.plans.preprocessing import Prepared, prepare_sequences
-from faultline.session import new_output_dir, shared_dir
+from faultline.session import materialize, new_output_dir, shared_dir
 from faultline.sources import sinks
 
 RUN_SCHEMA = ("run_id bigint, name string, architecture string, mode string, status string, "
@@ -186,8 +187,9 @@ def save_recurrent(spark: SparkSession, model, prep: Prepared, path: str, run: d
 
 
 def fit_recurrent_model(features: DataFrame, cfg: dict | None = None, epochs: int = 20, patience: int = 4,
-                        params: SequenceParams = SequenceParams()) -> tuple[DataFrame, dict]:
-    """Train the recurrent network with early stopping; write history, bundle and run record."""
+                        params: SequenceParams = SequenceParams(), mode: str = "manual",
+                        notes: dict | None = None) -> tuple[DataFrame, dict]:
+    """Train the recurrent network with early stopping; write history, bundle and run record (with ``notes``)."""
     from faultline.operators.recurrent import fit_recurrent
     spark = features.sparkSession
     started = time.time()
@@ -211,8 +213,9 @@ def fit_recurrent_model(features: DataFrame, cfg: dict | None = None, epochs: in
     pred.write.mode("errorifexists").parquet(os.path.join(out, "test_predictions"))
     stored = spark.read.parquet(os.path.join(out, "test_predictions"))
     run = {"run_id": run_id, "name": f"{model.cfg['cell'].lower()}-recurrent", "architecture": model.cfg["cell"],
-           "mode": "manual", "status": "completed", "created_at": dt.datetime.now(), "source_run_id": None,
-           "params": {**model.cfg, "epochs": epochs, "best_epoch": model.best_epoch, "lookback": params.lookback},
+           "mode": mode, "status": "completed", "created_at": dt.datetime.now(), "source_run_id": None,
+           "params": {**model.cfg, "epochs": epochs, "best_epoch": model.best_epoch, "lookback": params.lookback,
+                      **(notes or {})},
            "duration_sec": time.time() - started, **score_summary(stored)}
     save_recurrent(spark, model, prep, os.path.join(out, "bundle"), run)
     record_run(spark, run)
@@ -230,60 +233,51 @@ def draw_trials(n: int = 20, seed: int = 42) -> list[dict]:
     return out
 
 
-def tune_rul_model(features: DataFrame, trials: int = 20, k: int = 3, fold_epochs: int = 1,
-                   final_epochs: int = 10, params: SequenceParams = SequenceParams(),
-                   base_cfg: dict | None = None) -> tuple[DataFrame, dict]:
-    """Walk-forward search of the recurrent network's hyperparameters, then refit the best.
+def search_trials(features: DataFrame, trials: int = 20, k: int = 3, params: SequenceParams = SequenceParams(),
+                  base_cfg: dict | None = None, **search) -> DataFrame:
+    """Cross-validated error in days of seeded settings of the recurrent network, one row per trial.
 
-    Each trial fits once per fold on the fold's training windows and scores
-    MAE in days on its validation block; test windows are never used.
+    Each trial trains once per walk-forward fold, with early stopping, and is
+    scored on all of the fold's validation windows; test windows are never
+    used. ``search`` goes to ``search_errors``. A trial that lacks a fold's
+    error has none itself.
     """
-    from faultline.operators.recurrent import fit_recurrent, predict_scaled
+    from faultline.operators.recurrent import search_errors
     spark = features.sparkSession
     prep = prepared_for(features, params)
     train = prep.sequences.filter(F.col("split") == "train")
-    folds = seq.walk_forward_folds(train, k)
-    tagged = train.join(folds, ["component", "date"]).persist()
+    # Folds are cut on dates alone, so two dates describe each.
+    cuts = seq.walk_forward_folds(train, k).where("role = 'validation'").groupBy("fold").agg(
+        F.min("date"), F.max("date")).orderBy("fold").collect()
     span = (prep.bounds["rul_capped__hi"] - prep.bounds["rul_capped__lo"]) or 1.0
-    n_comp = _n_components(prep)
-    base = {"cell": "LSTM", "layers": 1, "batch_size": 64, **(base_cfg or {})}
-    rows, best_so_far = [], None
-    for tr in draw_trials(trials):
-        cfg = {**base, "units": tr["units"], "dropout": tr["dropout"], "learning_rate": tr["learning_rate"]}
-        maes = []
-        for f in range(1, k + 1):
-            fold_train = tagged.filter((F.col("fold") == f) & (F.col("role") == "train"))
-            fold_val = tagged.filter((F.col("fold") == f) & (F.col("role") == "validation"))
-            model = fit_recurrent(fold_train, None, n_comp, len(prep.features), cfg, fold_epochs, patience=1,
-                                  target_span=span)
-            scored = predict_scaled(model, fold_val.select("x", "component_idx", "y", "weight"))
-            mae = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("y")))).first()[0]
-            maes.append(None if mae is None else mae * span)
-        cv = None if any(m is None for m in maes) else sum(maes) / len(maes)
-        if cv is not None:
-            best_so_far = cv if best_so_far is None else min(best_so_far, cv)
-        rows.append((tr["trial"], tr["units"], tr["dropout"], tr["learning_rate"], cv, best_so_far))
-    tagged.unpersist()
+    drawn = draw_trials(trials)
+    settings = [{**(base_cfg or {}), **{name: t[name] for name in TUNED}} for t in drawn]
+    errors = search_errors(train, [tuple(c)[1:] for c in cuts], settings, _n_components(prep), len(prep.features),
+                           **search) if cuts else {}
+    rows, best = [], None
+    for number, trial in enumerate(drawn):
+        maes = [errors.get((number, fold)) for fold in range(k)]
+        cv = None if None in maes else sum(maes) / k * span
+        best = min((e for e in (best, cv) if e is not None), default=None)
+        rows.append((trial["trial"], *(trial[name] for name in TUNED), cv, best))
     table = spark.createDataFrame(rows, "trial int, units int, dropout double, learning_rate double, "
                                         "cv_mae double, best_so_far double")
-    ranked = ev.rank_trials(table).first()
-    best_cfg = {"units": ranked["units"], "dropout": ranked["dropout"], "learning_rate": ranked["learning_rate"]}
-    out = new_output_dir(spark, "tuning")
-    table.write.mode("errorifexists").parquet(os.path.join(out, "trials"))
-    stored_trials = spark.read.parquet(os.path.join(out, "trials"))
-    pred, run = fit_recurrent_model(features, {**base, **best_cfg}, final_epochs, params=params)
-    _TRIALS[(id(spark), features.semanticHash())] = stored_trials
-    return stored_trials, {**run, "tuned": best_cfg, "predictions": pred}
+    return materialize(table, "tuning")
 
 
-_TRIALS: dict = {}
+TUNED = ("units", "dropout", "learning_rate")
 
 
-def tuned_trials(features: DataFrame) -> DataFrame:
-    key = (id(features.sparkSession), features.semanticHash())
-    if key not in _TRIALS:
-        tune_rul_model(features)
-    return _TRIALS[key]
+def tune_rul_model(features: DataFrame, params: SequenceParams = SequenceParams(), base_cfg: dict | None = None,
+                   epochs: int = 20, **search) -> tuple[DataFrame, dict]:
+    """Search the network's settings, then fit the best trial on all training windows and record it with its trials."""
+    table = search_trials(features, params=params, base_cfg=base_cfg, **search)
+    ranked = ev.rank_trials(table).first()
+    best = {name: ranked[name] for name in TUNED}
+    listed = json.dumps([row.asDict() for row in table.orderBy("trial").collect()])
+    pred, run = fit_recurrent_model(features, {**(base_cfg or {}), **best}, epochs, params=params, mode="tuned",
+                                    notes={"trials": listed})
+    return table, {**run, "tuned": best, "predictions": pred}
 
 
 def source_run(runs: DataFrame) -> DataFrame:

@@ -13,16 +13,16 @@ def test_gradients_match_finite_differences(cell, layers):
     comp = rng.integers(0, 4, 6)
     t = rng.normal(size=6)
     w = rng.uniform(1, 5, 6)
-    _, g = loss_and_grads(p, cfg, x, comp, t, w, rng, over=4.0)
+    _, g, _ = loss_and_grads(p, cfg, x, comp, t, w, rng, over=4.0)
     eps = 1e-6
     for k in p:
         flat = p[k].reshape(-1)
         for i in rng.choice(flat.size, size=min(5, flat.size), replace=False):
             old = flat[i]
             flat[i] = old + eps
-            lp, _ = loss_and_grads(p, cfg, x, comp, t, w, rng, over=4.0)
+            lp = loss_and_grads(p, cfg, x, comp, t, w, rng, over=4.0)[0]
             flat[i] = old - eps
-            lm, _ = loss_and_grads(p, cfg, x, comp, t, w, rng, over=4.0)
+            lm = loss_and_grads(p, cfg, x, comp, t, w, rng, over=4.0)[0]
             flat[i] = old
             num = (lp - lm) / (2 * eps)
             assert abs(num - g[k].reshape(-1)[i]) < 1e-5 * max(1.0, abs(num)), (k, i, num, g[k].reshape(-1)[i])
