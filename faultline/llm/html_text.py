@@ -21,12 +21,17 @@ from pyspark.sql import functions as F
 #: Elements whose content is never part of an article.
 _DROPPED = frozenset("head script style noscript template nav aside footer form button select textarea iframe svg "
                      "dialog menu object canvas audio video".split())
-#: Words in class, id or role that mark such elements.
+#: Names (class, id or role) that mark such elements, alone or with each other and words of ``_PLACES``.
 _DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup "
     "modal overlay sidebar side menu nav navbar navigation breadcrumb breadcrumbs header masthead footer comment comments "
     "disqus replies reply respond share sharing social related recommended newsletter subscribe signup login search "
     "pagination pager widget toolbar contentinfo complementary".split())
+#: Those that stay out however long they are; the others may name a wrapper around the article.
+_NEVER_ARTICLE = frozenset("ad ads advert adverts advertisement sponsor sponsored promo comment comments disqus replies reply "
+                           "respond cookie cookies consent gdpr newsletter pagination pager breadcrumb breadcrumbs".split())
+_PLACES = frozenset("site main top bottom left right primary secondary global bar area list block box container wrapper wrap "
+                    "links posts".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,8 +46,21 @@ _PARTS = re.compile(r"[a-z]+")
 _MARKS = re.compile(r"[.,;:!?。，、؟،]")
 
 
+def surrounding_names(attributes: str) -> set[str]:
+    """Words of the names that mark an element as no part of the article.
+
+    All words of a name must do so: ``main-menu`` is a menu, but ``has-sidebar`` and ``related-work`` say nothing.
+    """
+    found = set()
+    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+        words = set(_PARTS.findall(name))
+        if words and words <= _DROPPED_NAMES | _PLACES or name in ("comment-section", "comments-section"):
+            found |= words & _DROPPED_NAMES
+    return found
+
+
 class Element:
-    __slots__ = ("depth", "dropped", "linked", "parent", "path", "tag")
+    __slots__ = ("depth", "dropped", "linked", "names", "parent", "path", "tag")
 
     def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
         self.tag, self.parent = tag, parent
@@ -51,9 +69,8 @@ class Element:
         self.path = parent.path if inline and parent else f"{parent.path}/{tag}" if parent else tag
         self.linked = tag == "a" or bool(parent and parent.linked)
         self.dropped = bool(parent and parent.dropped) or tag in _DROPPED or (
-            tag == "header" and not inside(parent, "article")) or (
-            bool(attributes) and tag not in ("html", "body", "article", "main") and any(
-                not _DROPPED_NAMES.isdisjoint(_PARTS.findall("".join(m).lower())) for m in _NAMES.findall(attributes)))
+            tag == "header" and not inside(parent, "article"))
+        self.names = surrounding_names(attributes) if attributes and tag not in ("html", "body", "article", "main") else None
 
 
 def inside(element: Element | None, tag: str) -> bool:
@@ -99,6 +116,32 @@ def text_pieces(page: str) -> list[tuple[Element, str, bool]]:
     return pieces
 
 
+def without_surroundings(pieces: list[tuple[Element, str, bool]]) -> list[tuple[Element, str, bool]]:
+    """The pieces outside elements whose names mark them, unless such an element holds most of the text."""
+    named: dict[Element, list[Element]] = {}
+    for element, _, _ in pieces:
+        if element not in named:
+            named[element], around = [], element
+            while around:
+                if around.names:
+                    named[element].append(around)
+                around = around.parent
+    sizes: dict[Element, int] = defaultdict(int)
+    whole = 0
+    for element, text, _ in pieces:
+        if not element.linked and all(_NEVER_ARTICLE.isdisjoint(e.names) for e in named[element]):
+            whole += len(text.strip())
+            for around in named[element]:
+                sizes[around] += len(text.strip())
+    kept, begins = [], False
+    for element, text, block in pieces:
+        begins |= block
+        if all(_NEVER_ARTICLE.isdisjoint(e.names) and 2 * sizes[e] > whole for e in named[element]):
+            kept.append((element, text, begins))
+            begins = False
+    return kept
+
+
 def path_scores(pieces: list[tuple[Element, str, bool]]) -> list[float]:
     """For each piece, the smoothed score of its tag path."""
     sums = defaultdict(lambda: [0, 0.0, 0])
@@ -116,7 +159,7 @@ def path_scores(pieces: list[tuple[Element, str, bool]]) -> list[float]:
 
 def main_text(page: str | None) -> str:
     """The article of a page as plain text, blocks joined by one space."""
-    pieces = text_pieces(page or "")
+    pieces = without_surroundings(text_pieces(page or ""))
     scores = path_scores(pieces)
     if not any(scores):
         return ""

@@ -118,6 +118,15 @@ def test_articles_come_without_what_surrounds_them(spark):
     assert [r[0] for r in got] == [want, "", ""]
 
 
+@pytest.mark.parametrize("wrapper", ["site has-sidebar", "content no-sidebar", "sidebar"])
+def test_names_of_the_layout_leave_the_article_whole(wrapper):
+    parts = ["A title", "The first paragraph, which is long enough, says this.", "Earlier work, by others, is told here.", "The end, at last."]
+    page = (f"<body><div class='{wrapper}'><ul class='main-menu'><li>Home</ul><div class='cookie-banner'><p>{'We use cookies, sorry. ' * 20}</p></div>"
+            f"<div><h1>{parts[0]}</h1><p>{parts[1]}</p><section class='related-work'><p>{parts[2]}</p></section><p>{parts[3]}</p></div>"
+            "<div class='sidebar'><p>Most read, today.</p></div></div></body>")
+    assert main_text(page) == " ".join(parts)
+
+
 def test_lattice_sums_all_segmentations():
     lattice = start_lattice(MODEL)
     p = dict(zip(lattice.pieces, lattice.log_p, strict=True))
