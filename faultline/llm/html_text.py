@@ -4,7 +4,7 @@ Text pieces of a page that share a path of tags from the root tend to be of
 one kind. For each path the mean text length and punctuation are taken, with
 linked text counting against it, then smoothed along the page and fused into
 one score. Paths above a threshold mark where the article is; its text is
-what lies in the smallest element around them.
+what lies in the smallest element around them, from its title on.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ _PLACES = frozenset("site main top bottom left right primary secondary global ba
                     "links posts".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Start tags that end an open element of the second kind.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -42,6 +43,8 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: The slash of ``<i/>``, which isn't the end of a bare value as in ``<a href=/>``.
+_CLOSED = re.compile(r"(?:^|[\s\"'])/$")
 _PARTS = re.compile(r"[a-z]+")
 _MARKS = re.compile(r"[.,;:!?。，、؟،]")
 
@@ -73,12 +76,15 @@ class Element:
         self.names = surrounding_names(attributes) if attributes and tag not in ("html", "body", "article", "main") else None
 
 
-def inside(element: Element | None, tag: str) -> bool:
+def ancestors(element: Element | None) -> Iterator[Element]:
+    """The element and all around it, from the inside out."""
     while element:
-        if element.tag == tag:
-            return True
+        yield element
         element = element.parent
-    return False
+
+
+def inside(element: Element | None, tag: str) -> bool:
+    return any(e.tag == tag for e in ancestors(element))
 
 
 def text_pieces(page: str) -> list[tuple[Element, str, bool]]:
@@ -101,7 +107,7 @@ def text_pieces(page: str) -> list[tuple[Element, str, bool]]:
                 open_ = open_.parent
             if open_.parent:
                 top = open_.parent
-        elif tag not in _VOID and not (token[4] or "").endswith("/"):
+        elif tag not in _VOID and not _CLOSED.search(token[4] or ""):
             if tag not in _INLINE:
                 ends = _ENDS.get(tag, {"p"})
                 open_ = top
@@ -121,11 +127,7 @@ def without_surroundings(pieces: list[tuple[Element, str, bool]]) -> list[tuple[
     named: dict[Element, list[Element]] = {}
     for element, _, _ in pieces:
         if element not in named:
-            named[element], around = [], element
-            while around:
-                if around.names:
-                    named[element].append(around)
-                around = around.parent
+            named[element] = [e for e in ancestors(element) if e.names]
     sizes: dict[Element, int] = defaultdict(int)
     whole = 0
     for element, text, _ in pieces:
@@ -157,6 +159,31 @@ def path_scores(pieces: list[tuple[Element, str, bool]]) -> list[float]:
             for before, own, after in zip([0.0, *raw], raw, [*raw[1:], 0.0], strict=False)]
 
 
+def title_before(pieces: list[tuple[Element, str, bool]], within: list[int]) -> int:
+    """Where the article begins whose body is the pieces ``within``.
+
+    That is at the last of the highest headings before the body, if it outranks those in the body.
+    """
+    heads = [next((e for e in ancestors(element) if e.tag in _HEADINGS), None) if text.strip() else None
+             for element, text, _ in pieces[:within[-1] + 1]]
+    highest = min((h.tag for h in heads[within[0]:] if h), default="h7")
+    before = [h for h in heads[:within[0]] if h and h.tag < highest]
+    if not before:
+        return within[0]
+    top = min(h.tag for h in before)
+    return heads.index([h for h in before if h.tag == top][-1])
+
+
+def link_items(pieces: list[tuple[Element, str, bool]]) -> set[Element]:
+    """The list items among the pieces that hold nothing but links."""
+    linked: dict[Element, bool] = {}
+    for element, text, _ in pieces:
+        item = next((e for e in ancestors(element) if e.tag == "li"), None)
+        if item and text.strip():
+            linked[item] = linked.get(item, True) and element.linked
+    return {item for item, only in linked.items() if only}
+
+
 def main_text(page: str | None) -> str:
     """The article of a page as plain text, blocks joined by one space."""
     pieces = without_surroundings(text_pieces(page or ""))
@@ -164,32 +191,26 @@ def main_text(page: str | None) -> str:
     if not any(scores):
         return ""
     least = 0.2 * max(scores)
-    weight: dict[Element, float] = defaultdict(float)
-    whole = 0.0
-    for (element, text, _), score in zip(pieces, scores, strict=True):
-        if score >= least:
-            size = len(text.strip())
-            whole += size
-            while element:
-                weight[element] += size
-                element = element.parent
-    # The smallest element with nearly all of the marked text, but never less than a whole article element.
-    best = max((e for e, w in weight.items() if w >= 0.95 * whole and e.tag not in _INLINE and e.tag != "p"),
+    marked = [k for k, score in enumerate(scores) if score >= least]
+    links = link_items(pieces)
+    marked = [k for k in marked if links.isdisjoint(ancestors(pieces[k][0]))] or marked
+    holds: dict[Element, int] = defaultdict(int)
+    for k in marked:
+        for element in ancestors(pieces[k][0]):
+            holds[element] += 1
+    # The smallest element with all marked text, but never less than a whole article element.
+    best = max((e for e, n in holds.items() if n == len(marked) and e.tag not in _INLINE and e.tag != "p"),
                key=lambda e: e.depth)
     outer = best
     while outer.parent:
         outer = outer.parent
         if outer.tag in ("article", "main"):
             best = outer
-    inner = set()
-    text = []
-    for element, piece, block in pieces:
-        around = element
-        while around and around is not best and around not in inner:
-            around = around.parent
-        if around:
-            inner.add(element)
-            text.append(f" {piece}" if block else piece)
+    within = [k for k, (element, _, _) in enumerate(pieces) if best in ancestors(element)]
+    start = title_before(pieces, within)
+    # Lists of links ahead of the article are menus, if no article element says otherwise.
+    text = [f" {piece}" if block else piece for k, (element, piece, block) in enumerate(pieces[start:within[-1] + 1], start)
+            if k >= marked[0] or best.tag in ("article", "main") and k >= within[0] or links.isdisjoint(ancestors(element))]
     return " ".join("".join(text).split())
 
 

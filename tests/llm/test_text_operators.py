@@ -127,6 +127,16 @@ def test_names_of_the_layout_leave_the_article_whole(wrapper):
     assert main_text(page) == " ".join(parts)
 
 
+@pytest.mark.parametrize("paragraphs", [1, 60])
+def test_title_and_lead_beside_the_body_stay(paragraphs):
+    title, lead, body = "A <i>short</i> title", "The lead, in brief.", ["Each paragraph of the body says a little more, and then it ends."] * paragraphs
+    story = "<div>" + "".join(f"<p>{b}</p>" for b in body) + "</div>"
+    want = " ".join(["A short title", lead, *body])
+    menu = "<ul><li><a href=/>Home</a><li><a href=/n>News</a></ul>"
+    for top in (f"<div><h1>{title}</h1></div><div><p>{lead}</p></div>", f"<div><h1>{title}</h1><span>{lead}</span></div>"):
+        assert main_text(f"<body>{menu}{top}{story}</body>") == want
+
+
 def test_lattice_sums_all_segmentations():
     lattice = start_lattice(MODEL)
     p = dict(zip(lattice.pieces, lattice.log_p, strict=True))
