@@ -42,8 +42,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Masks the credentials in all documents and keeps every document."""
     found = secrets.scan(docs).where("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
     masked = docs.join(found, "doc_id", "left")
-    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("_secrets")))
-    return masked.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    return masked.withColumn("text", secrets.redact(F.col("text"), F.col("_secrets"))).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -191,6 +191,20 @@ def test_secrets_are_found_and_masked(spark, odd):
     assert secrets.scan(odd.limit(0)).count() == 0 and secrets.scan(odd).count() == 0
 
 
+def test_every_secret_of_a_word_is_masked(spark):
+    # Made-up credentials, for this test only.
+    part = lambda k: f"{zlib.crc32(b'%d' % k):08x}Qz{k * 7919:08x}"
+    texts = [f'{{"key_id":"AKIA{k:016d}","secret_key":"{part(k)}","name":"the"}} of the https://host.com/v1/projects/reports/latest?token={part(k + 99)}&page=2 '
+             f"eyJhbGciOiJIUzI1NiJ9x.eyJzdWIiOiIx{k}.{part(k)} password: Tr0ub,4d&r! pwd='the' at internationalisation/of/things" for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = secrets.scan(docs).where("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("found"))
+    masked = docs.join(found, "doc_id").select(secrets.redact(F.col("text"), F.col("found"))).distinct().collect()
+    m = secrets.MASK
+    assert [r[0] for r in masked] == [
+        f'{{"key_id":"{m}","secret_key":"{m}","name":"the"}} of the https://host.com/v1/projects/reports/latest?token={m}&page=2 '
+        f"{m} password: {m} pwd='{m}' at internationalisation/of/things"]
+
+
 def test_preferences_share_their_prompt_once(spark):
     # Made-up chat turns.
     kind = "conv_id bigint, turn bigint, role string, text string"
