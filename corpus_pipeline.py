@@ -16,10 +16,15 @@ from faultline.llm.contamination import find_passages
 from faultline.llm.jobs import TOXIC_FROM, piece_model, toxicity_model
 from faultline.llm.sentencepiece_codec import round_trip
 from faultline.llm.simhash import near_duplicates
-from faultline.session import new_output_dir
+from faultline.session import materialize, new_output_dir
 from faultline.sources.tables import load
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored with a number for each row (``_row``), as ids may be missing or repeated."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents whose toxicity score is below the threshold."""
     score = toxicity_model(docs, load(spark, sf_dir, "labels")).score(F.col("text"))
@@ -27,9 +32,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near copies: that with the smallest id, if any has one."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +48,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks the credentials in all documents and keeps every document."""
-    found = secrets.scan(docs).where("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
-    masked = docs.join(found, "doc_id", "left")
+    rows = numbered(docs)
+    found = secrets.scan(rows, "_row").where("is_secret").groupBy(F.col("doc_id").alias("_row")).agg(
+        F.collect_set("value").alias("_secrets"))
+    masked = rows.join(found, "_row", "left")
     return masked.withColumn("text", secrets.redact(F.col("text"), F.col("_secrets"))).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
