@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import secrets, toxicity
+from faultline.llm import language, secrets, toxicity, vector_codes
 from faultline.llm.contamination import find_passages, hit_words
 from faultline.llm.html_text import article_text
 from faultline.llm.lattice_lm import score_documents
@@ -52,9 +52,9 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
                         joined_sha256(F.col("found.item_ids")).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
 
 
-def held_out(doc_id: Column, parts: int) -> Column:
+def held_out(doc_id: Column, parts: int, part: int = 2) -> Column:
     """Whether a document belongs to the part, of ``parts`` equal ones, that no model learns from."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % parts == 2
+    return F.crc32(doc_id.cast("string").cast("binary")) % parts == part
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -109,3 +109,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = secrets.scan(load(spark, root, "documents"))
     return found.select("doc_id", "word_number", F.sha2("value", 256).alias("value_sha256"),
                         F.col("length").cast("bigint").alias("length"), "score", "is_secret")
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every embedding, its error, and that of all embeddings with the same label."""
+    coded, books = vector_codes.compress(load(spark, root, "embeddings"))
+    return vector_codes.with_label_error(coded).select("vec_id", "code", "error", "label_error").withColumn(
+        "codebooks_sha256", F.lit(vector_codes.codebooks_digest(books)))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, told by its text alone; ``und`` if it has no letters."""
+    documents, unseen = load(spark, root, "documents"), held_out(F.col("doc_id"), 3, part=1)
+    found = language.language(F.col("text"), language.learn(documents.where(F.coalesce(~unseen, F.lit(True)))))
+    return documents.select("doc_id", unseen.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.coalesce("found.language", F.lit("und")).alias("lang_pred"), "found.score", "found.doubtful")
