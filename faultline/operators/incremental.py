@@ -1,4 +1,4 @@
-"""Incremental loads: append batches with duplicate skipping, roll back, preview, merge.
+"""Incremental loads: the new lines of batches, a preview of a merge, and the merged log.
 
 Batches apply in batch_id order, but the result is computed set-wise in one
 plan rather than batch by batch: a line is added exactly when its
@@ -9,7 +9,7 @@ key in the log; repeats inside that first batch all stay).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("declared_at", "component")
@@ -34,56 +34,6 @@ def added_lines(log: DataFrame, typed: DataFrame) -> DataFrame:
             .drop("first_batch", *[f"k_{k}" for k in KEY]))
 
 
-def append_stats(log: DataFrame, typed: DataFrame, added: DataFrame) -> DataFrame:
-    """Per batch: log size before, lines, added, duplicates, size after, declaration range after.
-
-    Per-batch figures are partial aggregates; the running totals are windows
-    over one row per batch.
-    """
-    base = log.agg(F.count(F.lit(1)).alias("n0"), F.min("declared_at").alias("d0_min"),
-                   F.max("declared_at").alias("d0_max"))
-    n_batch = typed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_batch"))
-    n_add = added.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_added"),
-                                          F.min("declared_at").alias("a_min"), F.max("declared_at").alias("a_max"))
-    per = n_batch.join(n_add, "batch_id", "left").select(
-        "batch_id", "n_batch", F.coalesce("n_added", F.lit(0)).alias("n_added"), "a_min", "a_max")
-    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    n0 = base.select("n0").scalar()
-    out = per.select(
-        "batch_id",
-        (n0 + F.coalesce(F.sum("n_added").over(before), F.lit(0))).cast("bigint").alias("n_existing"),
-        F.col("n_batch").cast("bigint"),
-        F.col("n_added").cast("bigint"),
-        (F.col("n_batch") - F.col("n_added")).cast("bigint").alias("n_duplicates"),
-        (n0 + F.sum("n_added").over(upto)).cast("bigint").alias("n_total"),
-        F.least(base.select("d0_min").scalar(), F.min("a_min").over(upto)).alias("date_min"),
-        F.greatest(base.select("d0_max").scalar(), F.max("a_max").over(upto)).alias("date_max"),
-    )
-    return out
-
-
-def log_with_batches(log: DataFrame, added: DataFrame) -> DataFrame:
-    """The appended log: original rows (batch_id null) then added lines tagged with their batch."""
-    cols = [c for c in log.columns if c != "batch_id"]
-    base = log.select(*cols, F.lit(None).cast("bigint").alias("batch_id"))
-    return base.unionByName(added.select(*cols, "batch_id"))
-
-
-def rollback_last(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Remove the latest appended batch; returns (restored log, one-row stats)."""
-    latest = log.agg(F.max("batch_id")).scalar()
-    is_last = F.col("batch_id").isNotNull() & (F.col("batch_id") == latest)
-    restored = log.filter(~is_last | F.col("batch_id").isNull())
-    stats = log.agg(
-        F.count_if(is_last).cast("bigint").alias("n_removed"),
-        F.count_if(~is_last | F.col("batch_id").isNull()).cast("bigint").alias("n_total"),
-        F.min(F.when(~is_last | F.col("batch_id").isNull(), F.col("declared_at"))).alias("date_min"),
-        F.max(F.when(~is_last | F.col("batch_id").isNull(), F.col("declared_at"))).alias("date_max"),
-    ).select(latest.cast("bigint").alias("removed_batch_id"), "n_removed", "n_total", "date_min", "date_max")
-    return restored, stats
-
-
 def merge_preview(log: DataFrame, typed: DataFrame, max_new: int = 20) -> DataFrame:
     """Rows and components before / in the batches / after; common and new components; years."""
     lc = log.select("component").filter(F.col("component").isNotNull()).distinct()

@@ -1,85 +1,124 @@
-"""RUL models on Spark MLlib, scoring and forecasting.
+"""The linear RUL model, scoring and forecasting.
 
-The regressor sees each window flattened (lookback x features) plus a one-hot
-component identity, and is fitted with sample weights by MLlib's distributed
-weighted least squares (one aggregation of the normal equations), so the
-window table never reaches the driver; only model coefficients do. Unknown
-components fall into a reserved extra slot of the one-hot encoding.
+The model sees each window flattened (look-back x features) and an effect of
+its own for each component. Effects are removed before the fit by centring
+every component's windows on their weighted mean, and worked out from what
+the fit leaves over, so that the number of inputs stays the same for any
+plant. Only sums and weights reach the driver, never windows or effects.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.session import materialize
 from faultline.sources.sinks import read_json, write_json
 
+#: Tasks that add up the sums of all others before the driver does.
+_ADDERS = 16
+
 
 @dataclass
 class RulModel:
-    """A fitted regressor with everything needed to score later."""
+    """A fitted regressor with everything needed to score later.
+
+    ``index`` holds the known components: (component, component_idx, effect).
+    All others share a reserved effect of 0, that of the average component.
+    """
 
-    pipeline: PipelineModel
-    target_lo: float
-    target_hi: float
+    weights: list[float]
+    intercept: float
+    index: DataFrame
+    bounds: dict[str, float]
     max_rul: int
     features: tuple
     lookback: int
     meta: dict = field(default_factory=dict)
 
 
-def model_input(windows: DataFrame) -> DataFrame:
-    """Flattened window as a dense vector column ``xv`` (doubles)."""
-    flat = F.transform(F.flatten("x"), lambda v: v.cast("double"))
-    return windows.withColumn("xv", array_to_vector(flat))
+def _flat(*columns: Column) -> Column:
+    """A window, and what follows it, as one array of doubles."""
+    return F.transform(F.concat(*columns), lambda v: v.cast("double"))
+
+
+def weighted_products(rows: DataFrame) -> np.ndarray:
+    """The sum of w * v * v' over all rows of (v array<double>, w double)."""
+    def packed(total: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            if batch.num_rows:
+                v = batch["v"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                total = total + (v * batch["w"].to_numpy()[:, None]).T @ v
+        if np.ndim(total):
+            yield packed(total)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.frombuffer(raw.as_py()) for batch in batches for raw in batch["sums"]]
+        if parts:
+            yield packed(np.sum(parts, axis=0))
+
+    parts = rows.select("v", "w").mapInArrow(multiply, "sums binary").repartition(_ADDERS).mapInArrow(add, "sums binary").collect()
+    total = np.sum([np.frombuffer(row["sums"]) for row in parts], axis=0)
+    size = int(np.sqrt(total.size))
+    return total.reshape(size, size)
+
+
+def weighted_sum(values: Column, weights) -> Column:
+    """The sum of an array's values, each times its weight."""
+    weights = np.asarray(weights)
 
+    @F.arrow_udf("double")
+    def summed(rows: pa.Array) -> pa.Array:
+        return pa.array(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1) @ weights)
 
-def _pipeline(learner: str, params: dict) -> Pipeline:
-    enc = OneHotEncoder(inputCols=["component_idx"], outputCols=["comp_1h"], handleInvalid="keep", dropLast=False)
-    asm = VectorAssembler(inputCols=["xv", "comp_1h"], outputCol="features")
-    if learner == "gbt":
-        reg = GBTRegressor(featuresCol="features", labelCol="y", weightCol="weight",
-                           maxIter=int(params.get("max_iter", 40)), maxDepth=int(params.get("max_depth", 5)),
-                           seed=int(params.get("seed", 42)))
-    else:
-        reg = LinearRegression(featuresCol="features", labelCol="y", weightCol="weight",
-                               regParam=float(params.get("reg_param", 1e-3)),
-                               elasticNetParam=0.0, solver="auto", standardization=True)
-    return Pipeline(stages=[enc, asm, reg])
+    return summed(values)
 
 
-def fit_rul_model(train: DataFrame, bounds: dict, max_rul: int, features, lookback: int,
-                  learner: str = "linear", params: dict | None = None, over: float | None = None,
-                  rounds: int = 1) -> RulModel:
-    """Weighted RUL regression on training windows.
+def fit_rul_model(train: DataFrame, index: DataFrame, bounds: dict, max_rul: int, features, lookback: int,
+                  ridge: float = 1e-3, prior: float = 20.0) -> RulModel:
+    """Weighted least squares on training windows, with an effect for each component in ``index``.
 
-    With ``over`` set, later rounds refit with the weight of over-predicted
-    rows multiplied by ``over`` (iterated reweighting toward the asymmetric
-    loss that penalizes predicting a failure later than it happens).
+    ``ridge`` shrinks the weights, relative to each input's own spread.
+    ``prior`` shrinks the effects: it is the sum of window weights at which a
+    component counts as much as the average of all. One without training
+    windows has the effect 0. No training windows are an error.
     """
-    params = params or {}
-    data = model_input(train)
-    model = _pipeline(learner, params).fit(data)
-    for _ in range(max(0, rounds - 1) if over else 0):
-        scored = model.transform(data).drop("features", "comp_1h")
-        reweighted = scored.withColumn(
-            "weight", F.col("weight") * F.when(F.col("prediction") > F.col("y"), F.lit(over)).otherwise(1.0)
-        ).drop("prediction")
-        model = _pipeline(learner, params).fit(reweighted)
-    return RulModel(model, float(bounds["rul_capped__lo"]), float(bounds["rul_capped__hi"]), max_rul,
-                    tuple(features), lookback, {"learner": learner, **params})
+    rows = train.select("component", _flat(F.flatten("x"), F.array("y")).alias("v"), F.col("weight").cast("double").alias("w"))
+    centre = Summarizer.metrics("mean", "weightSum").summary(array_to_vector("v"), F.col("w"))
+    means = rows.groupBy("component").agg(centre.alias("c")).select(
+        "component", vector_to_array("c.mean").alias("v"), F.col("c.weightSum").alias("w"))
+    means = materialize(means, "component_means")
+    if means.isEmpty():
+        raise ValueError("there are no training windows")
+    # Within a component, products of differences from its mean are those of the values less those of the mean.
+    products = weighted_products(rows) - weighted_products(means)
+    inputs = products[:-1, :-1]
+    spread = np.diag(inputs)
+    weights = np.linalg.solve(inputs + np.diag(ridge * spread + 1e-9 * (spread.sum() + 1)), products[:-1, -1])
+    left = means.select("component", "w", weighted_sum(F.col("v"), [*-weights, 1.0]).alias("left"))
+    intercept = left.agg(F.sum(F.col("left") * F.col("w")) / F.sum("w")).first()[0]
+    effect = (F.col("left") - intercept) * F.col("w") / (F.col("w") + prior)
+    effects = index.join(left.select("component", effect.alias("effect")), "component", "left").select(
+        "component", "component_idx", F.coalesce("effect", F.lit(0.0)).alias("effect"))
+    return RulModel(weights.tolist(), intercept, materialize(effects, "component_effects"), dict(bounds), max_rul,
+                    tuple(features), lookback, {"ridge": ridge, "prior": prior})
 
 
 def unscale_target(v: Column, model: RulModel) -> Column:
-    span = model.target_hi - model.target_lo
-    return v * F.lit(span if span != 0 else 1.0) + F.lit(model.target_lo)
+    lo, hi = model.bounds["rul_capped__lo"], model.bounds["rul_capped__hi"]
+    return v * F.lit(float(hi - lo) or 1.0) + F.lit(float(lo))
 
 
 def clip_days(v: Column, max_rul: int) -> Column:
@@ -88,10 +127,11 @@ def clip_days(v: Column, max_rul: int) -> Column:
 
 
 def predict_rul(model: RulModel, windows: DataFrame) -> DataFrame:
-    """Windows with ``y_pred``: model output unscaled to days and clipped to [0, max_rul]."""
-    scored = model.pipeline.transform(model_input(windows))
-    return scored.withColumn("y_pred", clip_days(unscale_target(F.col("prediction"), model), model.max_rul)).drop(
-        "xv", "comp_1h", "features", "prediction")
+    """Windows with ``y_pred``, in days and clipped to [0, max_rul], and whether the model knows the component."""
+    effects = model.index.select("component", "effect")
+    output = weighted_sum(_flat(F.flatten("x")), model.weights) + F.lit(model.intercept) + F.coalesce("effect", F.lit(0.0))
+    return windows.join(effects, "component", "left").withColumns({
+        "y_pred": clip_days(unscale_target(output, model), model.max_rul), "known": F.isnotnull("effect")}).drop("effect")
 
 
 def test_predictions(model: RulModel, windows: DataFrame) -> DataFrame:
@@ -108,7 +148,7 @@ def weighted_mean_baseline(train: DataFrame, model: RulModel) -> Column:
 
 
 def forecast_next_failures(model: RulModel, latest: DataFrame, features: DataFrame) -> DataFrame:
-    """Per component: last date, rounded predicted RUL, predicted failure date, past failures.
+    """Per component: last date, whether the model knows it, rounded predicted RUL, predicted failure date, past failures.
 
     Past failure dates are gathered per component (bounded by the panel's
     days) and joined to the forecast; the result is ordered most urgent first.
@@ -117,9 +157,9 @@ def forecast_next_failures(model: RulModel, latest: DataFrame, features: DataFra
     rul = F.bround(F.col("y_pred"), 0).cast("int")
     past = features.filter(F.col("failure") == 1).groupBy("component").agg(
         F.array_sort(F.collect_list("date")).alias("past_failures"))
-    out = scored.select("component", "last_date", rul.alias("predicted_rul")).join(past, "component", "left")
+    out = scored.select("component", "last_date", "known", rul.alias("predicted_rul")).join(past, "component", "left")
     return out.select(
-        "component", "last_date", "predicted_rul",
+        "component", "last_date", "known", "predicted_rul",
         F.date_add("last_date", F.col("predicted_rul")).alias("predicted_next_failure"),
         F.coalesce("past_failures", F.array().cast("array<date>")).alias("past_failures"),
         F.size(F.coalesce("past_failures", F.array())).cast("int").alias("n_failures"),
@@ -155,19 +195,18 @@ def failure_timeline(forecast: DataFrame) -> DataFrame:
         F.col("e.kind").alias("kind"))
 
 
-def save_model(model: RulModel, path: str, component_index: DataFrame, run: dict) -> None:
-    """Weights, target bounds, feature order, component index and run metadata under ``path``."""
-    spark = component_index.sparkSession
-    model.pipeline.write().save(os.path.join(path, "pipeline"))
-    component_index.write.mode("errorifexists").parquet(os.path.join(path, "component_index"))
+def save_model(model: RulModel, path: str, run: dict) -> None:
+    """Weights, bounds of all features and the target, feature order, component index and run metadata under ``path``."""
+    spark = model.index.sparkSession
+    model.index.write.mode("errorifexists").parquet(os.path.join(path, "component_index"))
     write_json(spark, os.path.join(path, "meta"), {
-        "target_lo": model.target_lo, "target_hi": model.target_hi, "max_rul": model.max_rul,
+        "weights": model.weights, "intercept": model.intercept, "bounds": model.bounds, "max_rul": model.max_rul,
         "features": list(model.features), "lookback": model.lookback, "model": model.meta, "run": run,
     })
 
 
-def load_model(spark, path: str) -> tuple[RulModel, DataFrame]:
+def load_model(spark, path: str) -> RulModel:
+    """The model stored under ``path``, ready to score in any session."""
     meta = read_json(spark, os.path.join(path, "meta"))
-    model = RulModel(PipelineModel.load(os.path.join(path, "pipeline")), meta["target_lo"], meta["target_hi"],
-                     meta["max_rul"], tuple(meta["features"]), meta["lookback"], meta.get("model", {}))
-    return model, spark.read.parquet(os.path.join(path, "component_index"))
+    return RulModel(meta["weights"], meta["intercept"], spark.read.parquet(os.path.join(path, "component_index")),
+                    meta["bounds"], meta["max_rul"], tuple(meta["features"]), meta["lookback"], meta["model"])

@@ -104,6 +104,12 @@ def minmax_scale(df: DataFrame, cols=MODEL_FEATURES, target: str = "rul_capped")
     return scaled, bounds
 
 
+def scale_with(df: DataFrame, bounds: dict[str, float], cols=MODEL_FEATURES) -> DataFrame:
+    """Features scaled with stored bounds, as a model that was trained earlier expects them."""
+    stored = F.struct(*[F.lit(float(v)).alias(k) for k, v in bounds.items()])
+    return df.select("*", *[scale_expr(c, stored).alias(f"s_{c}") for c in cols])
+
+
 def make_sequences(scaled: DataFrame, cols=MODEL_FEATURES, lookback: int = 21) -> DataFrame:
     """One window per row with ``lookback`` earlier rows in its (component, split) group.
 

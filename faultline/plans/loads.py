@@ -1,8 +1,7 @@
 """Loading jobs: typed ingest of raw batches, tree ingest, appends, rollback, merge.
 
-Logs are written as Parquet partitioned by ``batch_id`` (original rows in the
-null partition), so removing a batch is a partition filter and appends write
-only new partitions.
+Lines are written as Parquet partitioned by ``batch_id``; a log keeps its
+versions (``sources.order_log``), so appends write only new lines.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from faultline.operators import incremental as inc
 from faultline.plans.jobs import forget_features, run_feature_build
 from faultline.session import new_output_dir
 from faultline.sources import exports as ex
+from faultline.sources.order_log import OrderLog
 
 
 def ingest_work_orders(raw: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -25,7 +25,8 @@ def ingest_work_orders(raw: DataFrame, out_dir: str | None = None) -> DataFrame:
     spark = raw.sparkSession
     typed = ex.ingest_batches(raw)
     path = os.path.join(out_dir or new_output_dir(spark, "ingest"), "work_orders")
-    typed.write.mode("errorifexists").partitionBy("batch_id").parquet(path)
+    # Rebalancing gives each batch few files, and a large one several.
+    typed.hint("rebalance", F.col("batch_id")).write.mode("errorifexists").partitionBy("batch_id").parquet(path)
     # A partition column comes back as the narrowest type that fits its values.
     return spark.read.parquet(path).select(*(F.col(c).cast(typed.schema[c].dataType) for c in typed.columns))
 
@@ -40,36 +41,28 @@ def ingest_equipment(equipment: DataFrame, out_dir: str | None = None) -> DataFr
     return spark.read.parquet(path)
 
 
-def append_batches(log: DataFrame, typed: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Append typed batch lines to ``log`` in batch order, skipping known keys.
+def append_batches(log: OrderLog, typed: DataFrame) -> DataFrame:
+    """Append typed batch lines to ``log`` and return the figures per batch; feature tables built before are forgotten."""
+    stats = log.append(typed)
+    forget_features(log.spark)
+    return stats
 
-    Writes the appended log (partitioned by batch_id) and returns it with the
-    per-batch statistics. Feature tables remembered for the old log are dropped.
-    """
-    spark = log.sparkSession
-    added = inc.added_lines(log, typed)
-    stats = inc.append_stats(log, typed, added)
-    path = os.path.join(out_dir or new_output_dir(spark, "log"), "work_orders")
-    inc.log_with_batches(log, added).write.mode("errorifexists").partitionBy("batch_id").parquet(path)
-    forget_features(spark)
-    return spark.read.parquet(path), stats
 
+def rollback_last_batch(log: OrderLog) -> DataFrame:
+    """Take back the batch applied last; feature tables built before are forgotten."""
+    stats = log.rollback()
+    forget_features(log.spark)
+    return stats
 
-def rollback_last_batch(log: DataFrame, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rewrite ``log`` without its latest batch; returns the restored log and the stats row."""
-    spark = log.sparkSession
-    restored, stats = inc.rollback_last(log)
-    row = stats.collect()
-    path = os.path.join(out_dir or new_output_dir(spark, "log"), "work_orders")
-    restored.write.mode("errorifexists").partitionBy("batch_id").parquet(path)
-    forget_features(spark)
-    return spark.read.parquet(path), spark.createDataFrame(row, stats.schema)
 
+def merge_and_rebuild(log: DataFrame, raw: DataFrame, equipment: DataFrame, params: BuildParams) -> DataFrame:
+    """Union every raw batch line with the log (no dedup), persist it, rebuild the features.
 
-def merge_and_rebuild(log: DataFrame, typed: DataFrame, equipment: DataFrame, params: BuildParams) -> DataFrame:
-    """Union every batch line with the log (no dedup), persist it, rebuild the features."""
+    Batches without one of the required columns are refused before anything is written.
+    """
     spark = log.sparkSession
-    ex.check_columns(typed, ex.REQUIRED_MERGE_COLUMNS, "order batch")
+    ex.check_columns(ex.normalize_export(raw), ex.REQUIRED_MERGE_COLUMNS, "order batch")
+    typed = ex.ingest_batches(raw)
     out = new_output_dir(spark, "merge")
     merged = inc.merged_log(log.select(*[c for c in log.columns if c != "batch_id"]), typed)
     merged.write.mode("errorifexists").parquet(os.path.join(out, "work_orders"))
@@ -80,24 +73,19 @@ def merge_and_rebuild(log: DataFrame, typed: DataFrame, equipment: DataFrame, pa
 
 
 
-
 def export_and_read_back(raw: DataFrame, sep: str = ";") -> DataFrame:
-    """Write raw lines as a UTF-8 export with a byte-order mark and ``sep``, then read it checked.
+    """Write raw lines as an export folder with ``sep``, then read it checked.
 
-    The export is written by Spark as text lines (a header line first), so the
-    file is the shape exports arrive in; reading detects the separator from
-    the header and checks the required columns of the dialect.
+    Every file has a header that starts with a byte-order mark, the shape in
+    which exports arrive, so files are written and read side by side. Empty
+    fields come back as null.
     """
     spark = raw.sparkSession
-    cols = [c for c in raw.columns]
     path = os.path.join(new_output_dir(spark, "exports"), "orders")
-    quoted = [F.when(F.col(c).isNull(), F.lit("")).otherwise(
-        F.concat(F.lit('"'), F.regexp_replace(F.col(c).cast("string"), '"', '""'), F.lit('"'))) for c in cols]
-    header = spark.range(1).select(F.lit("\ufeff" + sep.join(cols)).alias("value"), F.lit(0).alias("o"))
-    body = raw.select(F.concat_ws(sep, *quoted).alias("value"), F.lit(1).alias("o"))
-    header.unionByName(body).coalesce(1).sortWithinPartitions("o").select("value").write.text(path)
-    back = ex.read_checked_export(spark, path, list(ex.NEW_MARKERS))
-    return back
+    text = raw.select(*[F.col(c).cast("string") for c in raw.columns])
+    text.withColumnRenamed(raw.columns[0], "\ufeff" + raw.columns[0]).write.csv(
+        path, sep=sep, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return ex.read_checked_export(spark, path, list(ex.NEW_MARKERS))
 
 
 def reload_features(features: DataFrame) -> DataFrame:

@@ -337,7 +337,7 @@ def merge_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_and_rebuild(spark: SparkSession, root: str) -> DataFrame:
     from faultline.plans.loads import merge_and_rebuild as job
-    return job(_wo(spark, root), _typed_batches(spark, root), _eq(spark, root),
+    return job(_wo(spark, root), tables.order_batches(spark, root), _eq(spark, root),
                BuildParams(START_YEAR, dt.date(2024, 12, 31), MIN_FAILURES))
 
 
@@ -357,21 +357,23 @@ def read_checked_export(spark: SparkSession, root: str) -> DataFrame:
     return export_and_read_back(tables.order_batches(spark, root))
 
 
-def _appended(spark, root):
-    from faultline.plans.loads import append_batches
-    return append_batches(_wo(spark, root), _typed_batches(spark, root))
+def _order_log(spark, root):
+    """A log of its own on top of the stored work orders, which stay as they are."""
+    from faultline.session import new_output_dir
+    from faultline.sources.order_log import OrderLog
+    return OrderLog(spark, tables.table_path(root, "work_orders"), new_output_dir(spark, "log"))
 
 
 def append_order_batch(spark: SparkSession, root: str) -> DataFrame:
-    _, stats = _appended(spark, root)
-    return stats
+    from faultline.plans.loads import append_batches
+    return append_batches(_order_log(spark, root), _typed_batches(spark, root))
 
 
 def rollback_last_batch(spark: SparkSession, root: str) -> DataFrame:
-    from faultline.plans.loads import rollback_last_batch as job
-    log, _ = _appended(spark, root)
-    _, stats = job(log)
-    return stats
+    from faultline.plans.loads import append_batches, rollback_last_batch as job
+    log = _order_log(spark, root)
+    append_batches(log, _typed_batches(spark, root))
+    return job(log)
 
 
 def stream_order_batches(spark: SparkSession, root: str) -> DataFrame:

@@ -43,8 +43,9 @@ def make_session(master: str | None = None, app: str = "faultline", shuffle_part
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Written tables and checkpoints go below it. When the session names none
-    (a local run), a private folder is made once and set for the session.
+    Written tables and checkpoints go below it. When a local session names
+    none, a private folder is made once and set for it. On a cluster that is
+    an error, as executors don't share the folders of one machine.
     """
     sc = spark.sparkContext
     path = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
@@ -53,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             # Spark appends a per-application folder to the configured one.
             return os.path.dirname(current.rstrip("/")).replace("file:", "", 1)
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="faultline-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)

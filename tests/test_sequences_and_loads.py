@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from faultline.config import MODEL_FEATURES, SequenceParams
 from faultline.operators import feature_stats as fs
-from faultline.operators import incremental as inc
 from faultline.operators import sequences as seq
 from faultline.plans.feature_build import build_features
 from faultline.sources import exports as ex
@@ -59,22 +58,6 @@ def test_correlation_matches_numpy(features):
             assert got[(x, y)] == pytest.approx(round(want[i, j], 3), abs=1.1e-3)
 
 
-def test_append_is_idempotent_and_rollback_restores(spark):
-    root = data_dir("odd")
-    log = tables.work_orders(spark, root)
-    typed = ex.ingest_batches(tables.order_batches(spark, root))
-    added = inc.added_lines(log, typed)
-    stats = inc.append_stats(log, typed, added).orderBy("batch_id").collect()
-    assert all(r["n_added"] + r["n_duplicates"] == r["n_batch"] for r in stats)
-    new_log = inc.log_with_batches(log, added)
-    again = inc.added_lines(new_log, typed)
-    assert again.count() == 0
-    restored, rb = inc.rollback_last(new_log)
-    last = stats[-1]
-    assert rb.first()["n_total"] == last["n_existing"]
-    assert restored.count() == last["n_existing"]
-
-
 def test_typing_rules(spark):
     # Made-up export values covering each accepted and rejected format.
     rows = [("2023-01-05 10:00:00", " 3 ", "1234.5"), ("2023-01-05T10:00:00", "3.0", "1 234,50"),
