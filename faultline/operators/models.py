@@ -96,9 +96,8 @@ def fit_rul_model(train: DataFrame, index: DataFrame, bounds: dict, max_rul: int
     windows has the effect 0. No training windows are an error.
     """
     rows = train.select("component", _flat(F.flatten("x"), F.array("y")).alias("v"), F.col("weight").cast("double").alias("w"))
-    centre = Summarizer.metrics("mean", "weightSum").summary(array_to_vector("v"), F.col("w"))
-    means = rows.groupBy("component").agg(centre.alias("c")).select(
-        "component", vector_to_array("c.mean").alias("v"), F.col("c.weightSum").alias("w"))
+    means = rows.groupBy("component").agg(Summarizer.mean(array_to_vector("v"), F.col("w")).alias("v"), F.sum("w").alias("w"))
+    means = means.select("component", vector_to_array("v").alias("v"), "w")
     means = materialize(means, "component_means")
     if means.isEmpty():
         raise ValueError("there are no training windows")

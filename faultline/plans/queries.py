@@ -126,6 +126,12 @@ def rul_labels(spark: SparkSession, root: str) -> DataFrame:
     return feat.with_rul(feat.with_event_context(panel), st.end).select("component", "date", "rul", "is_censored")
 
 
+def rul_by_job_class(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.operators.lives import life_stats, lives
+    panel, st = _panel(spark, root)
+    return life_stats(lives(feat.with_rul(feat.with_event_context(panel), st.end)))
+
+
 def trailing_counts(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root).select(
         "component", "date", "failures_7d", "failures_30d", "failures_90d", "maint_7d", "maint_30d", "maint_90d")
@@ -432,10 +438,10 @@ def prepare_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_windows(spark: SparkSession, root: str) -> DataFrame:
-    from faultline.operators.sequences import latest_windows as op
+    from faultline.plans.forecasts import store_latest_windows
+    from faultline.session import new_output_dir
     p = _prepared(spark, root)
-    windows, _ = op(p.scaled, p.features, p.params.lookback)
-    return windows
+    return store_latest_windows(p.scaled, p.features, p.params.lookback, new_output_dir(spark, "latest"))
 
 
 def sequence_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -450,30 +456,52 @@ def walk_forward_folds(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- models, scoring and forecasts -----------------------------------------------------------
 
+def _train(spark, root):
+    from faultline.plans.training import inputs_key, train_rul_model as job
+    key = inputs_key(_wo(spark, root), _eq(spark, root), PARAMS, _seq_params())
+    return job(_features(spark, root), _seq_params(), inputs=key)
+
+
 def train_rul_model(spark: SparkSession, root: str) -> DataFrame:
-    from faultline.plans.training import train_rul_model as job
-    pred, _ = job(_features(spark, root), _seq_params())
+    pred, _ = _train(spark, root)
     return pred
 
 
+def _bundle(spark, root):
+    """The folder of the model trained on these tables, in whatever session; trains it if there is none."""
+    from faultline.plans.training import inputs_key, stored_bundle
+    key = inputs_key(_wo(spark, root), _eq(spark, root), PARAMS, _seq_params())
+    return stored_bundle(spark, key) or _train(spark, root)[1]["params"]["bundle"]
+
+
 def _model(spark, root):
-    from faultline.plans.training import trained_model
-    return trained_model(_features(spark, root), _seq_params())
+    from faultline.operators.models import load_model
+    return load_model(spark, _bundle(spark, root))
 
 
 def predict_rul(spark: SparkSession, root: str) -> DataFrame:
-    from faultline.operators.models import load_model, predict_rul as op
-    _, run = _model(spark, root)
-    model, _ = load_model(spark, run["bundle"])
-    return op(model, _prepared(spark, root).sequences).select("component", "date", "split", "y_pred")
+    from faultline.operators.models import predict_rul as op
+    return op(_model(spark, root), _prepared(spark, root).sequences).select("component", "date", "split", "y_pred")
 
 
 def forecast_next_failures(spark: SparkSession, root: str) -> DataFrame:
-    from faultline.operators.models import forecast_next_failures as op
-    from faultline.plans.training import latest_scaled_windows
-    model, _ = _model(spark, root)
-    latest, _ = latest_scaled_windows(_features(spark, root), _seq_params())
-    return op(model, latest, _features(spark, root))
+    from faultline.plans.forecasts import forecast
+    from faultline.session import new_output_dir
+    return forecast(_model(spark, root), _features(spark, root), new_output_dir(spark, "forecasts")).drop("known")
+
+
+def refresh_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts after all incoming batches, from the model trained before them."""
+    from faultline.plans.forecasts import refresh_forecasts as job
+    made = job(_order_log(spark, root), _typed_batches(spark, root), _eq(spark, root), _bundle(spark, root),
+               BuildParams(START_YEAR, dt.date(2024, 12, 31), MIN_FAILURES))
+    return made.select("component", "last_date", "known", "n_failures", "predicted_rul", "predicted_next_failure")
+
+
+def backtest_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.forecasts import backtest
+    cutoffs = [dt.date(2023, 9, 30), dt.date(2023, 12, 31), dt.date(2024, 3, 31)]
+    return backtest(_wo(spark, root), _eq(spark, root), _features(spark, root), cutoffs, PARAMS, _seq_params())
 
 
 def urgency_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -488,15 +516,26 @@ def failure_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def save_model_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Train, save the bundle, load it back and score the test windows from the loaded copy."""
-    from faultline.operators.models import load_model, test_predictions
-    _, run = _model(spark, root)
-    model, _ = load_model(spark, run["bundle"])
-    return test_predictions(model, _prepared(spark, root).sequences)
+    from faultline.operators.models import test_predictions
+    return test_predictions(_model(spark, root), _prepared(spark, root).sequences)
 
 
-def evaluate_run(spark: SparkSession, root: str) -> DataFrame:
+def _registered(spark, root):
     from faultline.plans.training import evaluate_and_record
-    return evaluate_and_record(_scores(spark, root), tables.model_runs(spark, root))
+    return evaluate_and_record(_scores(spark, root), tables.model_runs(spark, root), tables.epoch_history(spark, root))
+
+
+def evaluate_run(spark: SparkSession, root: str) -> DataFrame:
+    scores, _, _ = _registered(spark, root)
+    return scores
+
+
+def run_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The stored runs as they now stand in the run table, which also has the runs that jobs trained."""
+    from faultline.plans.training import SCORES
+    _, rows, _ = _registered(spark, root)
+    return rows.select("run_id", "name", "architecture", "mode", "status", "created_at", "last_epoch", "best_epoch",
+                       "score_origin", *SCORES)
 
 
 def export_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Training, scoring and run-bookkeeping jobs.
 
-Runs are recorded as one-row Parquet datasets below the shared folder, so
-concurrent jobs never rewrite each other's records; the run table is the
-union of them.
+All runs are in one table below the shared folder: those that jobs train, and
+those that ``register_runs`` takes in. A run's newest record counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 import time
@@ -24,11 +24,13 @@ from faultline.plans.jobs import plan_key
 from faultline.plans.preprocessing import Prepared, prepare_sequences
 from faultline.session import materialize, new_output_dir, shared_dir
 from faultline.sources import sinks
+from faultline.sources.records import add_records, latest_records
 
 RUN_SCHEMA = ("run_id bigint, name string, architecture string, mode string, status string, "
               "created_at timestamp_ntz, source_run_id bigint, params map<string,string>, duration_sec double, "
               "r2 double, mae double, rmse double, mape double, accuracy double, precision double, "
-              "recall double, f1 double")
+              "recall double, f1 double, last_epoch int, best_epoch int, score_origin string")
+SCORES = ("r2", "mae", "rmse", "mape", "accuracy", "precision", "recall", "f1")
 
 _PREPARED: dict = {}
 
@@ -45,12 +47,16 @@ def runs_dir(spark: SparkSession) -> str:
     return os.path.join(shared_dir(spark), "faultline", "runs")
 
 
+def run_table(spark: SparkSession) -> DataFrame:
+    """Every known run once, with its latest scores."""
+    return latest_records(spark, runs_dir(spark), RUN_SCHEMA, "run_id")
+
+
 def record_run(spark: SparkSession, run: dict) -> None:
-    """Append one run record (its own dataset) to the run table."""
+    """Put one run into the run table."""
     row = {k: run.get(k) for k in [f.split(" ")[0] for f in RUN_SCHEMA.split(", ")]}
     row["params"] = {str(k): str(v) for k, v in (run.get("params") or {}).items()}
-    spark.createDataFrame([row], RUN_SCHEMA).write.mode("errorifexists").parquet(
-        os.path.join(runs_dir(spark), uuid.uuid4().hex))
+    add_records(spark.createDataFrame([row], RUN_SCHEMA).coalesce(1), runs_dir(spark))
 
 
 def new_run_id() -> int:
@@ -67,62 +73,53 @@ def score_summary(pred: DataFrame, threshold: int = 10) -> dict:
     return out
 
 
-def train_rul_model(features: DataFrame, params: SequenceParams = SequenceParams(), learner: str = "linear",
-                    model_params: dict | None = None, name: str = "rul-linear") -> tuple[DataFrame, dict]:
+def inputs_key(*inputs) -> str:
+    """Names the files of DataFrames, and parameters, so that a later session finds what was made from them."""
+    parts = [sorted(i.inputFiles()) if isinstance(i, DataFrame) else repr(i) for i in inputs]
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
+
+
+def train_rul_model(features: DataFrame, params: SequenceParams = SequenceParams(), model_params: dict | None = None,
+                    name: str = "rul-linear", inputs: str | None = None) -> tuple[DataFrame, dict]:
     """Prepare windows, fit on train, score test, save the model bundle and record the run.
 
-    Returns (test predictions, run record).
+    Returns (test predictions, run record). ``stored_bundle`` finds the model by ``inputs``.
     """
     spark = features.sparkSession
     started = time.time()
     prep = prepared_for(features, params)
-    train = prep.sequences.filter(F.col("split") == "train")
-    model = mdl.fit_rul_model(train, prep.bounds, params.max_rul, prep.features, params.lookback, learner,
-                              model_params)
-    pred = mdl.test_predictions(model, prep.sequences)
+    index = spark.read.parquet(os.path.join(prep.path, "component_index"))
+    model = mdl.fit_rul_model(prep.sequences.filter(F.col("split") == "train"), index, prep.bounds, params.max_rul,
+                              prep.features, params.lookback, **(model_params or {}))
     out = new_output_dir(spark, "models")
-    pred.write.mode("errorifexists").parquet(os.path.join(out, "test_predictions"))
+    mdl.test_predictions(model, prep.sequences).write.mode("errorifexists").parquet(os.path.join(out, "test_predictions"))
     stored = spark.read.parquet(os.path.join(out, "test_predictions"))
-    run = {"run_id": new_run_id(), "name": name, "architecture": learner.upper(), "mode": "manual",
+    run = {"run_id": new_run_id(), "name": name, "architecture": LINEAR, "mode": "manual",
            "status": "completed", "created_at": dt.datetime.now(), "source_run_id": None,
-           "params": {"lookback": params.lookback, "max_rul": params.max_rul, **(model_params or {})},
+           "params": {"lookback": params.lookback, "max_rul": params.max_rul, "n_features": len(prep.features),
+                      **model.meta, "bundle": os.path.join(out, "bundle"), "inputs": inputs},
            "duration_sec": time.time() - started, **score_summary(stored)}
-    index = spark.read.parquet(os.path.join(prep.path, "component_index"))
-    mdl.save_model(model, os.path.join(out, "bundle"), index, {k: str(v) for k, v in run.items()})
+    mdl.save_model(model, run["params"]["bundle"], {k: str(v) for k, v in run.items()})
     record_run(spark, run)
-    run["bundle"] = os.path.join(out, "bundle")
-    _MODELS[(id(spark), features.semanticHash(), params, learner)] = (model, run)
     return stored, run
 
 
-_MODELS: dict = {}
+LINEAR = "LINEAR"
 
 
-def trained_model(features: DataFrame, params: SequenceParams = SequenceParams(), learner: str = "linear"):
-    """The model trained for these inputs in this session, training it when absent."""
-    key = (id(features.sparkSession), features.semanticHash(), params, learner)
-    if key not in _MODELS:
-        train_rul_model(features, params, learner)
-    return _MODELS[key]
+def stored_bundle(spark: SparkSession, inputs: str) -> str | None:
+    """The folder of the latest linear model trained from ``inputs``, in any session that shares the folder."""
+    runs = run_table(spark).where((F.col("architecture") == LINEAR) & (F.col("params")["inputs"] == inputs))
+    row = runs.orderBy(F.desc("created_at"), F.desc("run_id")).select(F.col("params")["bundle"]).first()
+    return row[0] if row else None
 
 
-def latest_scaled_windows(features: DataFrame, params: SequenceParams = SequenceParams()):
-    """Each component's latest window, scaled with the training bounds of the prepared sequences."""
-    prep = prepared_for(features, params)
-    return seq.latest_windows(prep.scaled, prep.features, params.lookback)
-
-
-def evaluate_runs(scores: DataFrame, runs: DataFrame, threshold: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Test scores per run from saved predictions, and the run table with those scores recorded."""
+def evaluate_runs(scores: DataFrame, runs: DataFrame, threshold: int = 10) -> DataFrame:
+    """Test scores per run from saved predictions."""
     reg = ev.regression_metrics(scores)
     alert = ev.alert_metrics(scores, (threshold,)).select("run_id", "accuracy", "precision", "recall", "f1")
-    scored = reg.join(alert, "run_id").join(runs.select("run_id", "name"), "run_id", "left").select(
-        "run_id", "name", "n", "r2", "mae", "rmse", "mape", "accuracy", "precision", "recall", "f1")
-    metric_cols = ["r2", "mae", "rmse", "mape", "accuracy", "precision", "recall", "f1"]
-    new = scored.select("run_id", *[F.col(c).alias(f"new_{c}") for c in metric_cols])
-    updated = runs.join(new, "run_id", "left").select(
-        *[F.coalesce(F.col(f"new_{c}"), F.col(c)).alias(c) if c in metric_cols else F.col(c) for c in runs.columns])
-    return scored, updated
+    return reg.join(alert, "run_id").join(runs.select("run_id", "name"), "run_id", "left").select(
+        "run_id", "name", "n", *SCORES)
 
 
 def export_predictions(scores: DataFrame) -> DataFrame:
@@ -138,12 +135,41 @@ def export_predictions(scores: DataFrame) -> DataFrame:
     return table
 
 
-def evaluate_and_record(scores: DataFrame, runs: DataFrame) -> DataFrame:
-    """Score every run's saved predictions and write the run table with the new scores."""
-    spark = scores.sparkSession
-    scored, updated = evaluate_runs(scores, runs)
-    updated.write.mode("errorifexists").parquet(os.path.join(new_output_dir(spark, "runs_scored"), "model_runs"))
-    return scored
+def with_latest_scores(runs: DataFrame, measured: DataFrame, history: DataFrame) -> DataFrame:
+    """Runs with the scores that hold for them now, where those come from, and their last and best epochs.
+
+    A run's own scores are the ``measured`` ones, if it has any, else those
+    recorded with it. A full refit has no test rows of its own and shows the
+    own scores of its source run: none if it names no run, or an unknown one.
+    """
+    tested = measured.select("run_id", F.lit(True).alias("tested"), *[F.col(c).alias(f"new_{c}") for c in SCORES])
+    own = runs.join(tested, "run_id", "left").withColumns(
+        {c: F.when(F.col("tested"), F.col(f"new_{c}")).otherwise(F.col(c)) for c in SCORES}).drop(*[f"new_{c}" for c in SCORES])
+    of_source = own.select(F.col("run_id").alias("source_run_id"), F.struct(*SCORES).alias("source"))
+    full = F.col("mode") == "full"
+    epochs = history.groupBy("run_id").agg(F.max("epoch").cast("int").alias("last_epoch"))
+    best = ev.best_epoch(history, runs).select("run_id", "best_epoch")
+    joined = own.join(of_source, "source_run_id", "left").join(epochs, "run_id", "left").join(best, "run_id", "left")
+    return joined.withColumns({c: F.when(full, F.col("source")[c]).otherwise(F.col(c)) for c in SCORES}).withColumn(
+        "score_origin", F.when(full, "inherited").when(F.col("tested"), "measured").otherwise("recorded"))
+
+
+def register_runs(runs: DataFrame, measured: DataFrame, history: DataFrame) -> DataFrame:
+    """Put runs with their latest scores into the run table, over older records of the same runs, and return their rows."""
+    rows = with_latest_scores(runs, measured, history).select(*[f.split(" ")[0] for f in RUN_SCHEMA.split(", ")])
+    rows = materialize(rows, "runs_registered")
+    add_records(rows, runs_dir(runs.sparkSession))
+    return rows
+
+
+def evaluate_and_record(scores: DataFrame, runs: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Score every run's saved predictions, and put the runs with their new scores into the run table.
+
+    Returns the scores, the registered rows, and the scores of unknown runs, which aren't registered.
+    """
+    measured = materialize(evaluate_runs(scores, runs), "runs_scored")
+    rows = register_runs(runs, measured, history)
+    return measured, rows, materialize(measured.join(runs.select("run_id"), "run_id", "left_anti"), "runs_unknown")
 
 
 # ---- recurrent network: fit, tune, refit ----------------------------------------------------
@@ -303,7 +329,7 @@ def refit_all_splits(features: DataFrame, runs: DataFrame, history: DataFrame,
     everything = prep.sequences.persist()
     model = fit_recurrent(everything, None, _n_components(prep), len(prep.features), cfg, epochs, patience=epochs)
     everything.unpersist()
-    metrics = ["r2", "mae", "rmse", "mape", "accuracy", "precision", "recall", "f1"]
+    metrics = SCORES
     run = {"run_id": new_run_id(), "name": f"{row['name']}-full", "architecture": row["architecture"],
            "mode": "full", "status": "completed", "created_at": dt.datetime.now(), "source_run_id": row["run_id"],
            "params": {**(row["params"] or {}), "epochs": epochs, "source_run": row["run_id"]},
