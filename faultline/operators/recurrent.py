@@ -7,15 +7,11 @@ multiplied by ``over`` where the prediction exceeds the truth.
 
 Training is synchronous model averaging: each epoch the current weights are
 broadcast, every partition of the training windows runs Adam steps over its
-own rows, one Arrow batch after the other, and returns its updated weights
-and row count, and the driver averages them by rows. Only weights travel
-through the driver (one vector per partition); the windows stay on the
-executors. Validation loss and MAE are one distributed aggregate per epoch.
-Early stopping keeps the best validation epoch; the learning rate halves
-after four flat epochs, down to 1e-6.
-
-A search over settings trains many small models instead: each one in a task
-of its own, on a bounded sample of the windows that all tasks share.
+own rows, one Arrow batch after the other, and tasks average the results by
+rows. The driver gets one set of weights per model; the windows stay on the
+executors. Validation loss and error are one distributed aggregate per epoch.
+
+A search over settings trains all its models in the same passes.
 """
 
 from __future__ import annotations
@@ -29,8 +25,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.session import materialize
-
 
 # ---- NumPy network ---------------------------------------------------------------------
 
@@ -228,6 +222,8 @@ def _arrays(batch: pa.RecordBatch | pa.Table):
 # ---- Spark training loop ----------------------------------------------------------------
 
 _COLUMNS = ("x", "component_idx", "y", "weight")
+#: Tasks that add up the weights of all others before the driver does.
+_ADDERS = 16
 
 
 @dataclass
@@ -238,31 +234,72 @@ class RecurrentModel:
     best_epoch: int = 0
 
 
-def _train_partitions(windows: DataFrame, bc, cfg: dict, lr: float, epoch: int, over) -> DataFrame:
+def spread(windows: DataFrame) -> DataFrame:
+    """The windows in at least as many partitions as there are cores, since small tables come in few files."""
+    cores = windows.sparkSession.sparkContext.defaultParallelism
+    return windows if windows.rdd.getNumPartitions() >= cores else windows.repartition(cores)
+
+
+def _averaged(parts: DataFrame) -> dict:
+    """Per model: its weights, averaged over partitions by their rows, and its summed errors.
+
+    Partitions' weights are added up in tasks, in two steps, so that the driver gets each model once.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                p, sums = _unpack(row["weights"]), np.array(row["sums"])
+                if row["id"] in totals:
+                    known, before = totals[row["id"]]
+                    p, sums = {k: v + known[k] for k, v in p.items()}, sums + before
+                totals[row["id"]] = p, sums
+        for number, (p, sums) in totals.items():
+            yield _packed_row(number, p, sums)
+
+    added = parts.repartition(_ADDERS).mapInArrow(add, _PART).repartition(_ADDERS, "id").mapInArrow(add, _PART)
+    return {row["id"]: ({k: v / np.float32(row["sums"][3]) for k, v in _unpack(row["weights"]).items()}, row["sums"])
+            for row in added.collect()}
+
+
+_PART = "id int, weights binary, sums array<double>"
+
+
+def _packed_row(number: int, p: dict, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"id": number, "weights": _pack(p), "sums": sums.tolist()}], pa.schema(
+        [("id", pa.int32()), ("weights", pa.binary()), ("sums", pa.list_(pa.float64()))]))
+
+
+def _train_partitions(windows: DataFrame, bc, cfgs: dict, rates: dict, epoch: int, over) -> DataFrame:
+    """One pass over the windows, in which every partition trains each model on its rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam = None
+        models = {}
         for batch in batches:
             if batch.num_rows:
                 arrays = _arrays(batch)
-                adam = adam or Adam(bc.value, cfg, lr, int(cfg["seed"]) * 1000 + epoch * 7919 + int(arrays[1][0]), over)
-                adam.pass_over(*arrays)
-        if adam:
-            yield pa.RecordBatch.from_pylist([{"weights": _pack(adam.p), "sums": adam.sums.tolist()}], pa.schema(
-                [("weights", pa.binary()), ("sums", pa.list_(pa.float64()))]))
-    return windows.select(*_COLUMNS).mapInArrow(run, "weights binary, sums array<double>")
-
-
-def _scored_sums(windows: DataFrame, bc, cfg: dict, over) -> DataFrame:
+                for number, p in bc.value.items():
+                    if number not in models:
+                        seed = int(cfgs[number]["seed"]) * 1000 + epoch * 7919 + int(arrays[1][0])
+                        models[number] = Adam(p, cfgs[number], rates[number], seed, over)
+                    models[number].pass_over(*arrays)
+        for number, adam in models.items():
+            yield _packed_row(number, {k: v * np.float32(adam.sums[3]) for k, v in adam.p.items()}, adam.sums)
+    return windows.select(*_COLUMNS).mapInArrow(run, _PART)
+
+
+def _scored(windows: DataFrame, bc, cfgs: dict, over) -> dict:
+    """Per model: weighted loss and mean absolute error over all windows, (None, None) without any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 x, c, t, w = _arrays(batch)
-                e = forward(bc.value, cfg, x, c)[0] - t
+                errors = {number: forward(p, cfgs[number], x, c)[0] - t for number, p in bc.value.items()}
                 yield pa.RecordBatch.from_pylist([{
-                    "wl": float((_row_loss(e, w, over) * e ** 2).sum()), "w": float(w.sum()),
-                    "ae": float(np.abs(e).sum()), "n": len(t)}])
-    return windows.select(*_COLUMNS).mapInArrow(run, "wl double, w double, ae double, n long").agg(
-        (F.sum("wl") / F.sum("w")).alias("loss"), (F.sum("ae") / F.sum("n")).alias("mae"))
+                    "id": number, "wl": float((_row_loss(e, w, over) * e ** 2).sum()), "w": float(w.sum()),
+                    "ae": float(np.abs(e).sum()), "n": len(t)} for number, e in errors.items()])
+    sums = windows.select(*_COLUMNS).mapInArrow(run, "id long, wl double, w double, ae double, n long").groupBy("id").agg(
+        (F.sum("wl") / F.sum("w")).alias("loss"), (F.sum("ae") / F.sum("n")).alias("mae")).collect()
+    return dict.fromkeys(bc.value, (None, None)) | {row["id"]: (row["loss"], row["mae"]) for row in sums}
 
 
 def _settings(cfg: dict) -> dict:
@@ -274,115 +311,85 @@ def _start(cfg: dict, n_components: int, n_features: int) -> dict:
     return init_params(cfg["cell"], n_features, cfg["units"], cfg["layers"], n_components, cfg["embedding_dim"], cfg["seed"])
 
 
-def fit_recurrent(train: DataFrame, val: DataFrame | None, n_components: int, n_features: int, cfg: dict,
-                  epochs: int = 30, patience: int = 6, over: float | None = None,
-                  target_span: float = 1.0) -> RecurrentModel:
-    """Train with early stopping on ``val`` (or for ``epochs`` when ``val`` is None).
+def fit_side_by_side(train: DataFrame, val: DataFrame | None, starts: dict[int, dict], cfgs: dict[int, dict],
+                     epochs: int, patience: int, over: float | None = None, target_span: float = 1.0) -> dict[int, RecurrentModel]:
+    """Trains many models in the same passes over the windows, from given weights.
 
-    ``target_span`` converts the scaled MAE into days for the history. Its
-    training figures are means over the epoch, taken while the weights move.
+    Each model stops on its own: after ``patience`` epochs without a lower
+    loss on ``val`` it keeps its best weights, and later passes leave it out.
+    Without ``val`` all run for ``epochs`` and keep their last weights. The
+    learning rate halves after four flat epochs. ``target_span`` converts the
+    scaled error into days for the history, whose training figures are means
+    over the epoch, taken while the weights move.
     """
     spark = train.sparkSession
-    cfg = _settings(cfg)
-    p = _start(cfg, n_components, n_features)
-    lr = cfg["learning_rate"]
-    best, best_loss, best_epoch, flat, since_best = p, np.inf, 0, 0, 0
-    history = []
+    models = {k: RecurrentModel(p, cfgs[k]) for k, p in starts.items()}
+    now, rates, best = dict(starts), {k: cfgs[k]["learning_rate"] for k in starts}, dict.fromkeys(starts, np.inf)
+    flat, since_best = dict.fromkeys(starts, 0), dict.fromkeys(starts, 0)
     for epoch in range(1, epochs + 1):
-        bc = spark.sparkContext.broadcast(p)
-        rows = _train_partitions(train, bc, cfg, lr, epoch, over).collect()
+        bc = spark.sparkContext.broadcast(now)
+        trained = _averaged(_train_partitions(train, bc, cfgs, rates, epoch, over))
         bc.unpersist()
-        wl, w, ae, n = np.sum([r["sums"] for r in rows], axis=0) if rows else np.zeros(4)
-        if n:
-            parts = [(_unpack(r["weights"]), r["sums"][3] / n) for r in rows]
-            p = {k: sum(q[k] * share for q, share in parts).astype(np.float32) for k in p}
-        rec = {"epoch": epoch, "loss": float(wl / w) if w else None, "mae": float(ae / n * target_span) if n else None,
-               "val_loss": None, "val_mae": None}
+        now = {k: trained[k][0] if k in trained else p for k, p in now.items()}
+        scores = {}
         if val is not None:
-            bc = spark.sparkContext.broadcast(p)
-            v = _scored_sums(val, bc, cfg, over).first()
-            rec["val_loss"], rec["val_mae"] = v["loss"], (v["mae"] or 0.0) * target_span
+            bc = spark.sparkContext.broadcast(now)
+            scores = _scored(val, bc, cfgs, over)
             bc.unpersist()
-        history.append(rec)
-        monitored = rec["val_loss"] if val is not None else rec["loss"]
-        if monitored is not None and monitored < best_loss - 1e-9:
-            best, best_loss, best_epoch, since_best, flat = p, monitored, epoch, 0, 0
-        else:
-            since_best += 1
-            flat += 1
-            if flat >= 4:
-                lr, flat = max(lr / 2, 1e-6), 0
-        if val is not None and since_best >= patience:
+        for k in list(now):
+            wl, w, ae, n = trained[k][1] if k in trained else np.zeros(4)
+            loss, mae = scores.get(k, (None, None))
+            record = {"epoch": epoch, "loss": float(wl / w) if w else None, "mae": float(ae / n * target_span) if n else None,
+                      "val_loss": loss, "val_mae": None if mae is None else mae * target_span}
+            models[k].history.append(record)
+            monitored = record["loss"] if val is None else loss
+            if monitored is not None and monitored < best[k] - 1e-9:
+                best[k], flat[k], since_best[k] = monitored, 0, 0
+                models[k].params, models[k].best_epoch = now[k], epoch
+            else:
+                flat[k], since_best[k] = flat[k] + 1, since_best[k] + 1
+                if flat[k] >= 4:
+                    rates[k], flat[k] = max(rates[k] / 2, 1e-6), 0
+            if val is None:
+                models[k].params, models[k].best_epoch = now[k], epoch
+            elif since_best[k] >= patience:
+                del now[k]
+        if not now:
             break
-    if val is None:
-        best, best_epoch = p, len(history)
-    return RecurrentModel(best, cfg, history, best_epoch)
-
-
-def fit_alone(train: tuple, val: tuple, p: dict, cfg: dict, epochs: int, patience: int) -> dict:
-    """Weights of the epoch with the least validation error, trained on arrays in one process."""
-    adam = Adam(p, cfg, cfg["learning_rate"], cfg["seed"])
-    best, least, since_best = adam.p, np.inf, 0
-    for _ in range(epochs):
-        adam.pass_over(*train)
-        error = np.abs(forward(adam.p, cfg, *val[:2])[0] - val[2]).mean() if len(val[2]) else -adam.step
-        if error < least:
-            best, least, since_best = {k: v.copy() for k, v in adam.p.items()}, error, 0
-        else:
-            since_best += 1
-            if since_best >= patience:
-                break
-    return best
+    return models
+
+
+def fit_recurrent(train: DataFrame, val: DataFrame | None, n_components: int, n_features: int, cfg: dict,
+                  epochs: int = 30, patience: int = 6, over: float | None = None,
+                  target_span: float = 1.0) -> RecurrentModel:
+    """Train one model with early stopping on ``val`` (or for ``epochs`` when ``val`` is None)."""
+    cfg = _settings(cfg)
+    return fit_side_by_side(train, val, {0: _start(cfg, n_components, n_features)}, {0: cfg}, epochs, patience, over, target_span)[0]
 
 
 def search_errors(windows: DataFrame, cuts: list[tuple], trials: list[dict], n_components: int, n_features: int,
-                  epochs: int = 8, patience: int = 2, sample: int = 4_000) -> dict[tuple[int, int], float]:
+                  epochs: int = 2, patience: int = 1) -> dict[tuple[int, int], float]:
     """Mean absolute error (scaled) of each trial's settings on each fold, by (trial, fold) positions.
 
     ``cuts`` holds the first and last validation date of each fold; it trains
-    on all earlier dates. Models are fitted to at most ``sample`` windows,
-    chosen by a hash of component and date, and each in one task; the errors
-    cover every validation window. A fold without windows has no error.
+    on all windows of earlier dates. All trials are trained side by side. As
+    each fold's training windows hold those of the fold before, its models
+    start from the weights that the fold before ended with. A fold without
+    windows has no error.
     """
-    spark = windows.sparkSession
-    settings = [_settings(t) for t in trials]
-    chosen = windows.orderBy(F.xxhash64("component", "date"), "component", "date").limit(sample).select(*_COLUMNS, "date").toArrow()
-    if not chosen.num_rows:
-        return {}
-    shared = spark.sparkContext.broadcast((_arrays(chosen), chosen["date"].to_numpy().astype("datetime64[D]")))
-    cuts = [tuple(np.datetime64(d, "D") for d in cut) for cut in cuts]
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, dates = shared.value
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                cfg, (first, last) = settings[number // len(cuts)], cuts[number % len(cuts)]
-                of = lambda rows: tuple(a[rows] for a in arrays)
-                if (dates < first).any():
-                    p = fit_alone(of(dates < first), of((dates >= first) & (dates <= last)),
-                                  _start(cfg, n_components, n_features), cfg, epochs, patience)
-                    yield pa.RecordBatch.from_pylist([{"id": number, "weights": _pack(p)}])
-
-    count = len(settings) * len(cuts)
-    fitted = materialize(spark.range(0, count, 1, count).mapInArrow(train, "id bigint, weights binary"), "search")
-    models = spark.sparkContext.broadcast({r["id"]: _unpack(r["weights"]) for r in fitted.collect()})
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, c, t, _ = _arrays(batch)
-            dates = batch["date"].to_numpy(zero_copy_only=False).astype("datetime64[D]")
-            for number, p in models.value.items():
-                first, last = cuts[number % len(cuts)]
-                rows = (dates >= first) & (dates <= last)
-                if rows.any():
-                    e = forward(p, settings[number // len(cuts)], x[rows], c[rows])[0] - t[rows]
-                    yield pa.RecordBatch.from_pylist([{"id": number, "ae": float(np.abs(e).sum()), "n": len(e)}])
-
-    errors = windows.select(*_COLUMNS, "date").mapInArrow(score, "id bigint, ae double, n bigint").groupBy("id").agg(
-        (F.sum("ae") / F.sum("n")).alias("mae"))
-    return {divmod(r["id"], len(cuts)): r["mae"] for r in errors.collect()}
+    cfgs = {k: _settings(t) for k, t in enumerate(trials)}
+    weights, errors = {k: _start(cfg, n_components, n_features) for k, cfg in cfgs.items()}, {}
+    for fold, (first, last) in enumerate(cuts):
+        train = spread(windows.where(F.col("date") < F.lit(first)).select(*_COLUMNS)).persist()
+        val = spread(windows.where(F.col("date").between(F.lit(first), F.lit(last))).select(*_COLUMNS)).persist()
+        if not train.isEmpty():
+            for k, model in fit_side_by_side(train, val, weights, cfgs, epochs, patience).items():
+                weights[k] = model.params
+                if model.best_epoch:
+                    errors[k, fold] = model.history[model.best_epoch - 1]["val_mae"]
+        train.unpersist()
+        val.unpersist()
+    return errors
 
 
 def predict_scaled(model: RecurrentModel, windows: DataFrame) -> DataFrame:

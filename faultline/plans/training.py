@@ -216,14 +216,14 @@ def fit_recurrent_model(features: DataFrame, cfg: dict | None = None, epochs: in
                         params: SequenceParams = SequenceParams(), mode: str = "manual",
                         notes: dict | None = None) -> tuple[DataFrame, dict]:
     """Train the recurrent network with early stopping; write history, bundle and run record (with ``notes``)."""
-    from faultline.operators.recurrent import fit_recurrent
+    from faultline.operators.recurrent import fit_recurrent, spread
     spark = features.sparkSession
     started = time.time()
     prep = prepared_for(features, params)
     cfg = {"cell": "LSTM", "units": 32, "layers": 1, "dropout": 0.2, "learning_rate": 3e-3, "batch_size": 64,
            **(cfg or {})}
-    train = prep.sequences.filter(F.col("split") == "train").persist()
-    val = prep.sequences.filter(F.col("split") == "val").persist()
+    train = spread(prep.sequences.filter(F.col("split") == "train")).persist()
+    val = spread(prep.sequences.filter(F.col("split") == "val")).persist()
     span = prep.bounds["rul_capped__hi"] - prep.bounds["rul_capped__lo"]
     model = fit_recurrent(train, val, _n_components(prep), len(prep.features), cfg, epochs, patience,
                           target_span=span or 1.0)
@@ -263,9 +263,9 @@ def search_trials(features: DataFrame, trials: int = 20, k: int = 3, params: Seq
                   base_cfg: dict | None = None, **search) -> DataFrame:
     """Cross-validated error in days of seeded settings of the recurrent network, one row per trial.
 
-    Each trial trains once per walk-forward fold, with early stopping, and is
-    scored on all of the fold's validation windows; test windows are never
-    used. ``search`` goes to ``search_errors``. A trial that lacks a fold's
+    Each trial trains once per walk-forward fold on all of its training
+    windows, with early stopping, and is scored on all of its validation
+    windows; test windows are never used. ``search`` goes to ``search_errors``. A trial that lacks a fold's
     error has none itself.
     """
     from faultline.operators.recurrent import search_errors
@@ -315,7 +315,7 @@ def source_run(runs: DataFrame) -> DataFrame:
 def refit_all_splits(features: DataFrame, runs: DataFrame, history: DataFrame,
                      params: SequenceParams = SequenceParams()) -> DataFrame:
     """Retrain the source run's settings on every window for its best epoch count; inherit its scores."""
-    from faultline.operators.recurrent import fit_recurrent
+    from faultline.operators.recurrent import fit_recurrent, spread
     spark = features.sparkSession
     src = source_run(runs)
     best = ev.best_epoch(history, src).first()
@@ -326,13 +326,14 @@ def refit_all_splits(features: DataFrame, runs: DataFrame, history: DataFrame,
     epochs = int(best["best_epoch"] or 1)
     cfg = _recurrent_cfg({**(row["params"] or {}), "architecture": row["architecture"]})
     prep = prepared_for(features, params)
-    everything = prep.sequences.persist()
+    everything = spread(prep.sequences).persist()
     model = fit_recurrent(everything, None, _n_components(prep), len(prep.features), cfg, epochs, patience=epochs)
     everything.unpersist()
     metrics = SCORES
     run = {"run_id": new_run_id(), "name": f"{row['name']}-full", "architecture": row["architecture"],
            "mode": "full", "status": "completed", "created_at": dt.datetime.now(), "source_run_id": row["run_id"],
-           "params": {**(row["params"] or {}), "epochs": epochs, "source_run": row["run_id"]},
+           "params": {**(row["params"] or {}), "lookback": params.lookback, "max_rul": params.max_rul,
+                      "n_features": len(prep.features), "epochs": epochs, "source_run": row["run_id"]},
            "duration_sec": None, **{m: row[m] for m in metrics}}
     save_recurrent(spark, model, prep, os.path.join(new_output_dir(spark, "refit"), "bundle"), run)
     record_run(spark, run)
