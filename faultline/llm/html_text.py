@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -42,7 +42,7 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ATTRIBUTES = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 #: The slash of ``<i/>``, which isn't the end of a bare value as in ``<a href=/>``.
 _CLOSED = re.compile(r"(?:^|[\s\"'])/$")
 _PARTS = re.compile(r"[a-z]+")
@@ -55,7 +55,8 @@ def surrounding_names(attributes: str) -> set[str]:
     All words of a name must do so: ``main-menu`` is a menu, but ``has-sidebar`` and ``related-work`` say nothing.
     """
     found = set()
-    for name in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split():
+    values = [value.strip("\"'") for key, value in _ATTRIBUTES.findall(attributes) if key.lower() in ("class", "id", "role")]
+    for name in " ".join(values).lower().split():
         words = set(_PARTS.findall(name))
         if words and words <= _DROPPED_NAMES | _PLACES or name in ("comment-section", "comments-section"):
             found |= words & _DROPPED_NAMES
@@ -63,33 +64,34 @@ def surrounding_names(attributes: str) -> set[str]:
 
 
 class Element:
-    __slots__ = ("depth", "dropped", "linked", "names", "parent", "path", "tag")
+    """An element with what later steps ask of those around it, so that nothing walks up deep pages."""
 
-    def __init__(self, tag: str, parent: Element | None, attributes: str = ""):
-        self.tag, self.parent = tag, parent
+    __slots__ = ("block", "depth", "dropped", "heading", "in_article", "item", "linked", "names", "number", "parent", "path", "tag")
+
+    def __init__(self, tag: str, parent: Element | None, attributes: str, number: int, paths: dict[tuple[int, str], int]):
+        self.tag, self.parent, self.number = tag, parent, number
         self.depth = parent.depth + 1 if parent else 0
-        inline = tag in _INLINE
-        self.path = parent.path if inline and parent else f"{parent.path}/{tag}" if parent else tag
+        inline = tag in _INLINE and parent
+        self.path = parent.path if inline else paths.setdefault((parent.path if parent else -1, tag), len(paths))
+        self.block = parent.block if inline else self
         self.linked = tag == "a" or bool(parent and parent.linked)
-        self.dropped = bool(parent and parent.dropped) or tag in _DROPPED or (
-            tag == "header" and not inside(parent, "article"))
-        self.names = surrounding_names(attributes) if attributes and tag not in ("html", "body", "article", "main") else None
-
-
-def ancestors(element: Element | None) -> Iterator[Element]:
-    """The element and all around it, from the inside out."""
-    while element:
-        yield element
-        element = element.parent
+        self.in_article = tag == "article" or bool(parent and parent.in_article)
+        self.heading = self if tag in _HEADINGS else parent and parent.heading
+        self.item = self if tag == "li" else parent and parent.item
+        self.dropped = bool(parent and parent.dropped) or tag in _DROPPED or tag == "header" and not self.in_article
+        # Names of headings are places to jump to, often made from their text.
+        named = attributes and tag not in _HEADINGS and tag not in ("html", "body", "article", "main")
+        self.names = surrounding_names(attributes) if named else None
 
 
-def inside(element: Element | None, tag: str) -> bool:
-    return any(e.tag == tag for e in ancestors(element))
+def text_pieces(page: str) -> tuple[list[tuple[Element, str, bool]], list[Element]]:
+    """The texts of a page outside dropped elements, each with its element and whether a new block begins before it.
 
-
-def text_pieces(page: str) -> list[tuple[Element, str, bool]]:
-    """The texts of a page outside dropped elements, each with its element and whether a new block begins before it."""
-    top = Element("", None)
+    Also returns all elements, outer ones first.
+    """
+    paths: dict[tuple[int, str], int] = {}
+    top = Element("", None, "", 0, paths)
+    elements, open_tags = [top], Counter()
     pieces, at, block = [], 0, True
     for token in _TOKEN.finditer(page):
         if token.start() > at and not top.dropped:
@@ -102,43 +104,55 @@ def text_pieces(page: str) -> list[tuple[Element, str, bool]]:
         if tag not in _INLINE:
             block = True
         if token[2]:
-            open_ = top
-            while open_.parent and open_.tag != tag:
-                open_ = open_.parent
-            if open_.parent:
-                top = open_.parent
+            if open_tags[tag]:
+                while top.tag != tag:
+                    open_tags[top.tag] -= 1
+                    top = top.parent
+                open_tags[tag] -= 1
+                top = top.parent
         elif tag not in _VOID and not _CLOSED.search(token[4] or ""):
-            if tag not in _INLINE:
-                ends = _ENDS.get(tag, {"p"})
-                open_ = top
-                while open_.parent and (open_.tag in _INLINE or open_.tag in ends):
-                    if open_.tag in ends:
-                        top = open_.parent
-                        break
-                    open_ = open_.parent
-            top = Element(tag, top, token[4])
+            if tag not in _INLINE and top.block.tag in _ENDS.get(tag, {"p"}):
+                ended = top.block
+                while top is not ended.parent:
+                    open_tags[top.tag] -= 1
+                    top = top.parent
+            top = Element(tag, top, token[4], len(elements), paths)
+            elements.append(top)
+            open_tags[tag] += 1
     if at < len(page) and not top.dropped:
         pieces.append((top, html.unescape(page[at:]), block))
-    return pieces
+    return pieces, elements
+
+
+def sums_within(elements: list[Element], values: dict[Element, int]) -> list[int]:
+    """For each element, the sum of the values of all elements in it, its own included."""
+    sums = [values.get(e, 0) for e in elements]
+    for element in reversed(elements[1:]):
+        sums[element.parent.number] += sums[element.number]
+    return sums
+
+
+def within_any(elements: list[Element], chosen: Callable[[Element], bool]) -> list[bool]:
+    """For each element, whether it or one around it is chosen."""
+    found = []
+    for element in elements:
+        found.append(bool(element.parent and found[element.parent.number]) or chosen(element))
+    return found
 
 
-def without_surroundings(pieces: list[tuple[Element, str, bool]]) -> list[tuple[Element, str, bool]]:
+def without_surroundings(pieces: list[tuple[Element, str, bool]], elements: list[Element]) -> list[tuple[Element, str, bool]]:
     """The pieces outside elements whose names mark them, unless such an element holds most of the text."""
-    named: dict[Element, list[Element]] = {}
-    for element, _, _ in pieces:
-        if element not in named:
-            named[element] = [e for e in ancestors(element) if e.names]
+    never = within_any(elements, lambda e: bool(e.names) and not _NEVER_ARTICLE.isdisjoint(e.names))
     sizes: dict[Element, int] = defaultdict(int)
-    whole = 0
     for element, text, _ in pieces:
-        if not element.linked and all(_NEVER_ARTICLE.isdisjoint(e.names) for e in named[element]):
-            whole += len(text.strip())
-            for around in named[element]:
-                sizes[around] += len(text.strip())
+        if not element.linked and not never[element.number]:
+            sizes[element] += len(text.strip())
+    held = sums_within(elements, sizes)
+    out = within_any(elements, lambda e: bool(e.names) and (never[e.number] or 2 * held[e.number] <= held[0]))
     kept, begins = [], False
     for element, text, block in pieces:
         begins |= block
-        if all(_NEVER_ARTICLE.isdisjoint(e.names) and 2 * sizes[e] > whole for e in named[element]):
+        if not out[element.number]:
             kept.append((element, text, begins))
             begins = False
     return kept
@@ -164,8 +178,7 @@ def title_before(pieces: list[tuple[Element, str, bool]], within: list[int]) ->
 
     That is at the last of the highest headings before the body, if it outranks those in the body.
     """
-    heads = [next((e for e in ancestors(element) if e.tag in _HEADINGS), None) if text.strip() else None
-             for element, text, _ in pieces[:within[-1] + 1]]
+    heads = [element.heading if text.strip() else None for element, text, _ in pieces[:within[-1] + 1]]
     highest = min((h.tag for h in heads[within[0]:] if h), default="h7")
     before = [h for h in heads[:within[0]] if h and h.tag < highest]
     if not before:
@@ -178,39 +191,38 @@ def link_items(pieces: list[tuple[Element, str, bool]]) -> set[Element]:
     """The list items among the pieces that hold nothing but links."""
     linked: dict[Element, bool] = {}
     for element, text, _ in pieces:
-        item = next((e for e in ancestors(element) if e.tag == "li"), None)
-        if item and text.strip():
-            linked[item] = linked.get(item, True) and element.linked
+        if element.item and text.strip():
+            linked[element.item] = linked.get(element.item, True) and element.linked
     return {item for item, only in linked.items() if only}
 
 
 def main_text(page: str | None) -> str:
     """The article of a page as plain text, blocks joined by one space."""
-    pieces = without_surroundings(text_pieces(page or ""))
+    pieces, elements = text_pieces(page or "")
+    pieces = without_surroundings(pieces, elements)
     scores = path_scores(pieces)
     if not any(scores):
         return ""
     least = 0.2 * max(scores)
     marked = [k for k, score in enumerate(scores) if score >= least]
-    links = link_items(pieces)
-    marked = [k for k in marked if links.isdisjoint(ancestors(pieces[k][0]))] or marked
-    holds: dict[Element, int] = defaultdict(int)
-    for k in marked:
-        for element in ancestors(pieces[k][0]):
-            holds[element] += 1
+    items = link_items(pieces)
+    links = within_any(elements, items.__contains__)
+    marked = [k for k in marked if not links[pieces[k][0].number]] or marked
+    holds = sums_within(elements, Counter(pieces[k][0] for k in marked))
     # The smallest element with all marked text, but never less than a whole article element.
-    best = max((e for e, n in holds.items() if n == len(marked) and e.tag not in _INLINE and e.tag != "p"),
+    best = max((e for e in elements if holds[e.number] == len(marked) and e.tag not in _INLINE and e.tag != "p"),
                key=lambda e: e.depth)
     outer = best
     while outer.parent:
         outer = outer.parent
         if outer.tag in ("article", "main"):
             best = outer
-    within = [k for k, (element, _, _) in enumerate(pieces) if best in ancestors(element)]
+    inner = within_any(elements, lambda e: e is best)
+    within = [k for k, (element, _, _) in enumerate(pieces) if inner[element.number]]
     start = title_before(pieces, within)
     # Lists of links ahead of the article are menus, if no article element says otherwise.
     text = [f" {piece}" if block else piece for k, (element, piece, block) in enumerate(pieces[start:within[-1] + 1], start)
-            if k >= marked[0] or best.tag in ("article", "main") and k >= within[0] or links.isdisjoint(ancestors(element))]
+            if k >= marked[0] or best.tag in ("article", "main") and k >= within[0] or not links[element.number]]
     return " ".join("".join(text).split())
 
 

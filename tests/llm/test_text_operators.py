@@ -2,6 +2,7 @@ import html
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -137,6 +138,23 @@ def test_title_and_lead_beside_the_body_stay(paragraphs):
         assert main_text(f"<body>{menu}{top}{story}</body>") == want
 
 
+@pytest.mark.parametrize("part", ['<h2 id="search">One more</h2>', '<h2 id="comments">One more</h2>', '<p data-id="ad">One more</p>',
+                                  '<div data-role="header">One more</div>', '<p title="a id=ad">One more</p>'])
+def test_parts_of_the_article_stay_whatever_they_are_called(part):
+    body = "".join(f"<p>Paragraph {k}, with some text in it, ends here.</p>" for k in range(4))
+    assert main_text(f"<body><article>{part}{body}</article></body>").startswith("One more Paragraph 0")
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<b><li>", "<div class=sidebar>", "<div></i>"])
+def test_deeply_nested_pages_take_time_in_proportion(tag):
+    taken = []
+    for n in (5_000, 40_000):
+        start = time.process_time()
+        main_text(f"{tag}text. " * n)
+        taken.append(time.process_time() - start)
+    assert taken[1] < 24 * taken[0] + 0.5
+
+
 def test_lattice_sums_all_segmentations():
     lattice = start_lattice(MODEL)
     p = dict(zip(lattice.pieces, lattice.log_p, strict=True))
