@@ -1,7 +1,7 @@
 """Writes web pages as sharded WARC archives and reads them back.
 
-Records are range-sorted, so the same input gives the same archives. Files
-roll when their compressed size passes a limit. Tasks write under temporary
+Records are range-sorted, and ranges depend on the pages alone, so the same
+input gives the same archives. Files roll when their compressed size passes a limit. Tasks write under temporary
 names; only files that a finished task reports are renamed and listed in the
 manifest, so lost or repeated tasks leave no half archives behind.
 """
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.session import shuffle_partitions
@@ -64,20 +64,39 @@ def warc_record(page_id: int | None, url: str | None, html: str | None, digest:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def with_revisits(pages: DataFrame, least_shared: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """Pages (page_id, url, html) with digest, size and, for copies, the page that keeps the payload.
+def with_notes(pages: DataFrame, least_shared: int = LEAST_SHARED_BYTES) -> DataFrame:
+    """Pages (page_id, url, html) with digest and size, and for each copy a small row that names its original.
 
-    Of equal payloads the largest page id keeps it. The html of copies is
-    dropped before anything is shuffled by page.
+    Of equal payloads the largest page id keeps it. A note has the key of the
+    page it is about, and ``refers_to``. So pages and notes meet when rows are
+    dealt out by their keys, and no html moves for a join.
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html", F.sha1(html).alias("digest"),
-                         F.octet_length(html).cast("bigint").alias("size"))
-    slim = pages.select("page_id", "digest", "size").where((F.col("size") >= least_shared) & F.col("page_id").isNotNull())
+                         F.octet_length(html).cast("bigint").alias("size"), F.lit(None).cast("bigint").alias("refers_to"))
+    slim = pages.select("page_id", "url", "digest").where((F.col("size") >= least_shared) & F.col("page_id").isNotNull())
     kept = slim.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = slim.join(kept, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
-    return pages.join(copies, ["page_id", "digest"], "left").withColumn(
-        "html", F.when(F.col("refers_to").isNull(), F.col("html")))
+    notes = slim.join(kept.drop("n"), "digest").where("page_id <> refers_to").distinct()
+    return pages.unionByName(notes, allowMissingColumns=True)
+
+
+#: Keys looked at for each shard when the pages are cut into ranges.
+_KEYS_PER_SHARD = 100
+
+
+def shard_of(pages: DataFrame, shards: int) -> Column:
+    """The number of the range of (url, page_id) that a row belongs to, of at most ``shards`` about equal ones.
+
+    Ranges are cut at keys chosen by hash, so the same pages always give the same ranges.
+    """
+    share = _KEYS_PER_SHARD * shards / max(1, pages.count())
+    draw = F.pmod(F.xxhash64("url", "page_id"), F.lit(1 << 30)) / (1 << 30)
+    keys = pages.where(draw < share).select("url", F.col("page_id").cast("bigint")).distinct().orderBy("url", "page_id").collect()
+    cuts = [keys[k * len(keys) // shards] for k in range(1, shards)] if len(keys) > shards else keys[1:]
+    if not cuts:
+        return F.lit(0)
+    starts = F.array(*[F.struct(F.lit(url).cast("string").alias("url"), F.lit(page_id).cast("bigint").alias("page_id")) for url, page_id in cuts])
+    return F.size(F.filter(starts, lambda start: start <= F.struct("url", "page_id")))
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", roll_bytes: int = ROLL_BYTES,
@@ -94,33 +113,39 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     store.create_dir(at)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
         store, at = file_system(staging)
-        part, files, out = TaskContext.get().partitionId(), [], None
+        files, out, shard, note = [], None, None, None
         for batch in batches:
             for row in batch.to_pylist():
+                key = row["url"], row["page_id"], row["digest"]
+                if row["size"] is None:
+                    note = key, row["refers_to"]
+                    continue
+                if out is not None and (row["shard"] != shard or files[-1]["bytes"] >= roll_bytes):
+                    out.close()
+                    out = None
                 if out is None:
-                    name = f"part-{part:06d}-{len(files):05d}.warc.gz"
+                    number = number + 1 if row["shard"] == shard else 0
+                    shard = row["shard"]
+                    name = f"part-{shard:06d}-{number:05d}.warc.gz"
                     files.append({"name": name, "temporary": f"{name}.{uuid.uuid4().hex}", "records": 0, "bytes": 0})
                     out = store.open_output_stream(f"{at}/{files[-1]['temporary']}", compression=None)
+                refers_to = note[1] if note and note[0] == key else None
                 packed = gzip.compress(warc_record(row["page_id"], row["url"], row["html"], row["digest"], row["size"],
-                                                   row["refers_to"], date), 6, mtime=0)
+                                                   refers_to, date), 6, mtime=0)
                 out.write(packed)
                 files[-1]["records"] += 1
                 files[-1]["bytes"] += len(packed)
-                if files[-1]["bytes"] >= roll_bytes:
-                    out.close()
-                    out = None
         if out is not None:
             out.close()
         if files:
             yield pa.RecordBatch.from_pylist(files)
 
-    order = ["url", "page_id", "digest"]
-    ranged = with_revisits(pages, least_shared).repartitionByRange(shuffle_partitions(pages.sparkSession), *order)
-    done = sorted((r.asDict() for r in ranged.sortWithinPartitions(*order).mapInArrow(write, _FILES).collect()),
-                  key=lambda f: f["name"])
+    shards = shuffle_partitions(pages.sparkSession)
+    rows = with_notes(pages, least_shared).withColumn("shard", shard_of(pages, shards)).repartitionById(shards, F.col("shard"))
+    # A note has no size and comes just before its page.
+    ranged = rows.sortWithinPartitions("shard", "url", "page_id", "digest", F.asc_nulls_first("size"))
+    done = sorted((r.asDict() for r in ranged.mapInArrow(write, _FILES).collect()), key=lambda f: f["name"])
     store, base = file_system(folder)
     for f in done:
         store.move(f"{at}/{f.pop('temporary')}", f"{base}/{f['name']}")

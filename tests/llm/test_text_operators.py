@@ -1,3 +1,4 @@
+import hashlib
 import html
 import os
 import random
@@ -108,6 +109,23 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "e")).count() == 0
 
 
+def test_the_same_pages_give_the_same_archives(spark, tmp_path):
+    page = lambda k: f"<p>{k % 40}</p>" * 300
+    rows = [(k, f"http://{k % 7}.example/{k % 90}", page(k)) for k in range(400)] + [(k, None, page(k)) for k in range(400, 420)]
+    files = []
+    for number, parts in enumerate((3, 11)):
+        table, folder = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(parts), tmp_path / str(number)
+        write_archives(table, str(folder), roll_bytes=4000)
+        files.append({f.name: f.read_bytes() for f in folder.iterdir() if f.is_file()})
+    assert files[0] == files[1] and len({name[:11] for name in files[0]}) > 5
+    got = {r.page_id: r for r in read_archives(spark, str(tmp_path / "0")).collect()}
+    assert got.keys() == set(range(420))
+    for k, r in got.items():
+        original = max(j for j in range(420) if j % 40 == k % 40)
+        digest = hashlib.sha1(page(k).encode()).hexdigest()
+        assert (r.refers_to, r.payload_digest, r.payload_bytes) == (None if k == original else original, digest, len(page(k)))
+
+
 def test_articles_come_without_what_surrounds_them(spark):
     story = ["A headline", "The first paragraph, with a comma &amp; more.", "Second: short.", "The <b>th</b>ird one closes the story, at last."]
     page = ("<html><head><title>T</title></head><body><header>Site</header><ul class='main-menu'><li><a href=/>Home</a></ul>"
