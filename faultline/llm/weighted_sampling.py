@@ -63,7 +63,9 @@ def sample_parts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> D
 
     def rank(k: int) -> Column:
         step, offset = F.col(f"step{k}"), F.col(f"offset{k}")
-        return F.col(f"level{k}") - step * (F.floor(F.col("weight") / step + offset) - offset + 1)
+        # Most terms occur once. The logarithm is 0 then, and so is the number of whole steps in it.
+        steps = F.when(F.col("weight") == 0, F.lit(0.0)).otherwise(F.floor(F.col("weight") / step + offset).cast("double"))
+        return F.col(f"level{k}") - step * (steps - offset + 1)
 
     # The least value tells the term and its weight step apart from all others, so it stands for the sample.
     least = bag.groupBy(*keys, "part").agg(*(F.min(rank(k)).alias(f"s{k}") for k in range(_PART)))
