@@ -79,6 +79,11 @@ def given_values(text: Column) -> Column:
     return F.filter(found, lambda m: m["value"].rlike(r"\S") & ~m["value"].rlike(f"^(?:{_LONG})$"))
 
 
+def has_candidates(text: Column) -> Column:
+    """Whether a text may hold a credential at all; most don't (null: null)."""
+    return text.rlike(_LONG) | text.rlike(_GIVEN)
+
+
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every candidate with its word number and the words around it (null and empty texts have none)."""
     none = F.array().cast("array<struct<word_number:bigint,value:string,before:string,after:string>>")
