@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import secrets
@@ -20,9 +20,10 @@ from faultline.session import materialize, new_output_dir
 from faultline.sources.tables import load
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents, stored with a number for each row (``_row``), as ids may be missing or repeated."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def numbered(docs: DataFrame, **more: Column) -> DataFrame:
+    """The documents (``doc``), stored with a number for each (``row``), as ids may be missing or repeated."""
+    row = F.monotonically_increasing_id()
+    return materialize(docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc"), *[c.alias(name) for name, c in more.items()]), "numbered")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +35,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: that with the smallest id, if any has one."""
     rows = numbered(docs)
-    groups = near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row"))["_row"]
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    groups = near_duplicates(rows.select("row", "doc.text"), "row").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"]
+    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,11 +49,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks the credentials in all documents and keeps every document."""
-    rows = numbered(docs)
-    found = secrets.scan(rows, "_row").where("is_secret").groupBy(F.col("doc_id").alias("_row")).agg(
-        F.collect_set("value").alias("_secrets"))
-    masked = rows.join(found, "_row", "left")
-    return masked.withColumn("text", secrets.redact(F.col("text"), F.col("_secrets"))).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    rows = numbered(docs, suspect=F.coalesce(secrets.has_candidates(F.col("text")), F.lit(False)))
+    suspects = rows.where("suspect")
+    found = secrets.scan(suspects.select("row", "doc.text"), "row").where("is_secret").groupBy(F.col("doc_id").alias("row")).agg(
+        F.collect_set("value").alias("secrets"))
+    text = secrets.redact(F.col("doc.text"), F.col("secrets"))
+    masked = suspects.join(found, "row", "left").select(F.col("doc").withField("text", text).alias("doc"))
+    # Most documents hold no candidate, so their texts need not move.
+    whole = masked.union(rows.where("not suspect").select("doc")).select("doc.*")
+    return whole.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
