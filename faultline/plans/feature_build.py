@@ -20,7 +20,7 @@ from faultline.config import FEATURE_TABLE_COLUMNS, BuildParams
 from faultline.operators import features as feat
 from faultline.operators import hierarchy as hier
 from faultline.operators import panel as pnl
-from faultline.session import materialize
+from faultline.session import materialize, shuffle_partitions
 
 
 @dataclass
@@ -62,6 +62,8 @@ def panel_with_dims(st: BuildStages, params: BuildParams) -> DataFrame:
               "component")
     )
     keep = ("machine", "level", "machine_num", "machine_level", "component_num")
+    # Dealt out while a component is one row, so that its days, hundreds of times as many, stay where they are made.
+    per_comp = per_comp.repartition(shuffle_partitions(per_comp.sparkSession), "component")
     return pnl.expand_panel(per_comp, params.start, st.end, keep=keep)
 
 
