@@ -146,6 +146,30 @@ def correlation_matrix(features: DataFrame, cols=CORRELATION_COLUMNS) -> DataFra
         "x", "y", F.bround("corr", 3).alias("corr"))
 
 
+def feature_drift(old: DataFrame, new: DataFrame, cols) -> DataFrame:
+    """Per feature, how far its values in ``new`` rows are from those in ``old`` ones.
+
+    ``lo`` and ``hi`` bound the old values, ``n_outside`` counts new rows beyond
+    them, and ``distance`` is the Kolmogorov-Smirnov distance (null without new
+    rows). Rows are counted per value first; features count days or events, or
+    depend on the month, so they have few distinct values.
+    """
+    def values(df: DataFrame, is_new: int) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
+        return df.select(F.inline(pairs), F.lit(is_new).alias("is_new"))
+
+    counts = values(old, 0).unionByName(values(new, 1)).where("value is not null").groupBy("feature", "value").agg(
+        F.count_if(F.col("is_new") == 0).alias("old"), F.count_if(F.col("is_new") == 1).alias("new"))
+    whole = Window.partitionBy("feature")
+    lo, hi = (f(F.when(F.col("old") > 0, F.col("value"))).over(whole) for f in (F.min, F.max))
+    share = lambda c: F.sum(c).over(whole.orderBy("value")) / F.nullif(F.sum(c).over(whole), F.lit(0))
+    placed = counts.withColumns({"lo": lo, "hi": hi, "gap": F.abs(share("old") - share("new"))})
+    outside = (F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi"))
+    return placed.groupBy("feature").agg(
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"), F.sum("old").alias("n_old"), F.sum("new").alias("n_new"),
+        F.sum(F.when(outside, F.col("new")).otherwise(0)).alias("n_outside"), F.max("gap").alias("distance"))
+
+
 def target_correlations(features: DataFrame, cols=CORRELATION_COLUMNS, target: str = "rul") -> DataFrame:
     """Features ranked by |corr| with the target, ties by name, nulls last (16 rows)."""
     corr = correlation_matrix(features, cols).filter((F.col("y") == target) & (F.col("x") != target))

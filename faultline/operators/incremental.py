@@ -63,6 +63,27 @@ def merge_preview(log: DataFrame, typed: DataFrame, max_new: int = 20) -> DataFr
     )
 
 
+#: Columns of logged orders that later exports may complete.
+COMPLETED = ("ended_at", "created_at", "level", "parent", "parent_level", "root", "job_class", "cost", "description",
+             "action_entity", "source")
+
+
+def completed_orders(log: DataFrame, typed: DataFrame, columns=COMPLETED) -> DataFrame:
+    """The log with its gaps filled from later exports of the same orders, and the names of the columns each order ``gained``.
+
+    Lines match orders with the same declaration time and component. A null
+    takes the latest line's value that isn't null, each column on its own;
+    values that are there stay. Lines are reduced to one per key before they
+    meet the log.
+    """
+    latest = typed.where("declared_at is not null and component is not null").groupBy(
+        *[F.col(k).alias(f"k_{k}") for k in KEY]).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("wo_id"))).alias(f"new_{c}") for c in columns])
+    both = log.join(latest, [F.col(k) == F.col(f"k_{k}") for k in KEY], "left")
+    gained = F.array_compact(F.array(*[F.when(F.col(c).isNull() & F.col(f"new_{c}").isNotNull(), c) for c in columns]))
+    return both.select(*[F.coalesce(c, f"new_{c}").alias(c) if c in columns else F.col(c) for c in log.columns], gained.alias("gained"))
+
+
 def merged_log(log: DataFrame, typed: DataFrame) -> DataFrame:
     """Every log row plus every batch line, none removed (batch lines rank after by wo_id)."""
     cols = [c for c in log.columns]

@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.ids import dense_index
 from faultline.session import materialize
 from faultline.sources.sinks import read_json, write_json
 
@@ -140,6 +141,45 @@ def test_predictions(model: RulModel, windows: DataFrame) -> DataFrame:
                        F.col("y_pred").cast("double"))
 
 
+def feature_importance(model: RulModel, windows: DataFrame, seed: int = 42) -> DataFrame:
+    """How much the mean absolute error over ``windows`` grows, in days, when one input is scrambled.
+
+    Inputs are the model's features and ``component``, the component's identity.
+    Windows stand in a random order that depends on ``seed``, and each takes the
+    input of the next one (the last that of the first), so every series is given
+    once. The model adds up its inputs, so only each input's part of the
+    output has to be exchanged, not the windows.
+    """
+    inputs = [*model.features, "component"]
+    weights = np.asarray(model.weights).reshape(model.lookback, len(model.features))
+
+    @F.arrow_udf("array<double>")
+    def parts(rows: pa.Array) -> pa.Array:
+        x = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), *weights.shape)
+        return pa.array(list((x * weights).sum(axis=1)), pa.list_(pa.float64()))
+
+    effect = F.coalesce("effect", F.lit(0.0))
+    truth = unscale_target(F.col("y").cast("double"), model)
+    order = F.format_string("%016x|%s|%s", F.xxhash64(F.lit(seed), "component", "date"), "component", F.col("date").cast("string"))
+    scored = windows.join(model.index.select("component", "effect"), "component", "left").select(
+        order.alias("key"), truth.alias("truth"), F.concat(parts(_flat(F.flatten("x"))), F.array(effect)).alias("parts"))
+    scored = materialize(scored, "importance")
+    placed = scored.join(dense_index(scored, "key", "place", base=0), "key")
+    givers = placed.select(F.pmod(F.col("place") - 1, scored.agg(F.count(F.lit(1))).scalar()).alias("place"), F.col("parts").alias("given"))
+
+    def error(swapped: int | None) -> Column:
+        used = [F.col("given" if k == swapped else "parts")[k] for k in range(len(inputs))]
+        days = clip_days(unscale_target(sum(used, F.lit(model.intercept)), model), model.max_rul)
+        return F.avg(F.abs(days - F.col("truth")))
+
+    errors = placed.join(givers, "place").agg(error(None).alias("base_mae"), F.array(*[
+        F.struct(F.lit(name).alias("input"), error(k).alias("shuffled_mae")) for k, name in enumerate(inputs)]).alias("all"))
+    # One row for each input of the model.
+    return errors.select("base_mae", F.inline("all")).withColumn("importance", F.col("shuffled_mae") - F.col("base_mae")).select(
+        "input", "base_mae", "shuffled_mae", "importance",
+        F.row_number().over(Window.orderBy(F.desc("importance"), "input")).alias("rank"))
+
+
 def weighted_mean_baseline(train: DataFrame, model: RulModel) -> Column:
     """The weighted mean training target in days, as a scalar."""
     m = train.agg(F.sum(F.col("y") * F.col("weight")) / F.sum("weight")).scalar()
@@ -165,13 +205,18 @@ def forecast_next_failures(model: RulModel, latest: DataFrame, features: DataFra
     ).orderBy("predicted_rul", "component")
 
 
+def export_status(days: Column) -> Column:
+    """< 5 days critical, < 10 watch, else healthy."""
+    return F.when(days < 5, "critical").when(days < 10, "watch").otherwise("healthy")
+
+
 def with_urgency(forecast: DataFrame) -> DataFrame:
-    """Display band (<= 7 high, <= 21 medium, else low) and export status (< 5, < 10, else healthy)."""
+    """Display band (<= 7 high, <= 21 medium, else low) and export status."""
     r = F.col("predicted_rul")
     return forecast.select(
         "component", "predicted_rul",
         F.when(r <= 7, "high").when(r <= 21, "medium").otherwise("low").alias("band"),
-        F.when(r < 5, "critical").when(r < 10, "watch").otherwise("healthy").alias("status"),
+        export_status(r).alias("status"),
     )
 
 

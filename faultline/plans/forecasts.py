@@ -13,6 +13,7 @@ from faultline.config import BuildParams, SequenceParams
 from faultline.functions.calendar import ts_literal
 from faultline.operators import models as mdl
 from faultline.operators import sequences as seq
+from faultline.operators.plant import work_lists
 from faultline.plans.jobs import run_feature_build
 from faultline.plans.loads import append_batches
 from faultline.plans.training import train_rul_model
@@ -43,15 +44,29 @@ def forecast(model: mdl.RulModel, features: DataFrame, out_dir: str) -> DataFram
     return features.sparkSession.read.parquet(path).orderBy("predicted_rul", "component")
 
 
+def updated_features(log: OrderLog, typed: DataFrame, equipment: DataFrame, params: BuildParams, out_dir: str) -> DataFrame:
+    """Append new batches and write the features of the whole log."""
+    append_batches(log, typed)
+    features, _ = run_feature_build(log.read().drop("batch_id"), equipment, params, os.path.join(out_dir, "features"))
+    return features
+
+
 def refresh_forecasts(log: OrderLog, typed: DataFrame, equipment: DataFrame, bundle: str, params: BuildParams) -> DataFrame:
     """Append new batches, rebuild the features over the whole log and forecast with the model stored in ``bundle``.
 
     Nothing is trained. Components that the model doesn't know count as average ones.
     """
     out = new_output_dir(log.spark, "refresh")
-    append_batches(log, typed)
-    features, _ = run_feature_build(log.read().drop("batch_id"), equipment, params, os.path.join(out, "features"))
-    return forecast(mdl.load_model(log.spark, bundle), features, out)
+    return forecast(mdl.load_model(log.spark, bundle), updated_features(log, typed, equipment, params, out), out)
+
+
+def maintenance_plan(model: mdl.RulModel, features: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Write the forecasts of all components and, from them, one list of urgent work per machine, earliest due date first."""
+    spark, out = features.sparkSession, new_output_dir(features.sparkSession, "plan")
+    made = forecast(model, features, out).withColumn("status", mdl.export_status(F.col("predicted_rul")))
+    path = os.path.join(out, "work_lists")
+    work_lists(made, eligible).orderBy("due", "machine").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).orderBy("due", "machine")
 
 
 def backtest(orders: DataFrame, equipment: DataFrame, features: DataFrame, cutoffs: list[dt.date],

@@ -7,6 +7,7 @@ versions (``sources.order_log``), so appends write only new lines.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from faultline.config import BuildParams
 from faultline.operators import hierarchy as hier
 from faultline.operators import incremental as inc
+from faultline.operators import plant
+from faultline.operators.scope import dominant_year
 from faultline.plans.jobs import forget_features, run_feature_build
 from faultline.session import new_output_dir
 from faultline.sources import exports as ex
 from faultline.sources.order_log import OrderLog
+from faultline.sources.sinks import write_json
 
 
 def ingest_work_orders(raw: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -72,6 +76,55 @@ def merge_and_rebuild(log: DataFrame, raw: DataFrame, equipment: DataFrame, para
     return features
 
 
+def onboard_export(raw: DataFrame, params: BuildParams) -> DataFrame:
+    """Build the feature table of a new plant from its raw export alone.
+
+    Writes the typed log, the equipment tree derived from it and the feature
+    table. The build starts in the year with most component-level orders
+    (``params.start_year`` isn't used), which its stored summary reports, and
+    is refused when that year has nothing to model.
+    """
+    out = new_output_dir(raw.sparkSession, "onboarding")
+    log = ingest_work_orders(raw, out)
+    tree = ingest_equipment(ex.derive_tree(log), out)
+    year = dominant_year(log).first()["year"]
+    if year is None:
+        raise ValueError("the export has no order with a declaration date")
+    features, _ = run_feature_build(log, tree, replace(params, start_year=year), os.path.join(out, "features"))
+    return features
+
+
+def quarantine_orders(orders: DataFrame, equipment: DataFrame, params: BuildParams) -> DataFrame:
+    """Write the orders that a build with ``params`` leaves out, and a report of how many there are per reason."""
+    spark, out = orders.sparkSession, new_output_dir(orders.sparkSession, "quarantine")
+    path = os.path.join(out, "orders")
+    plant.rejected_orders(orders, hier.dedup_tree(equipment), params.start, params.end, params.min_failures).write.parquet(path)
+    stored = spark.read.parquet(path)
+    write_json(spark, os.path.join(out, "report"), dict(map(tuple, stored.groupBy("reason").count().collect())))
+    return stored
+
+
+def complete_order_log(log: DataFrame, typed: DataFrame) -> DataFrame:
+    """Write the log with its gaps filled from later exports, and return the orders that gained a value.
+
+    The log is stored in two parts, ``completed=true`` and ``completed=false``,
+    beside a report of how many values each column gained. Feature tables
+    built before are forgotten.
+    """
+    spark, out = log.sparkSession, new_output_dir(log.sparkSession, "completed_log")
+    path = os.path.join(out, "work_orders")
+    filled = inc.completed_orders(log, typed)
+    filled.withColumn("completed", F.size("gained") > 0).write.partitionBy("completed").parquet(path)
+    forget_features(spark)
+    changed = spark.read.schema(f"{_ddl(filled)}, completed boolean").parquet(path).where("completed")
+    gains = changed.select(F.explode("gained").alias("column")).groupBy("column").count().collect()
+    write_json(spark, os.path.join(out, "report"), dict.fromkeys(inc.COMPLETED, 0) | dict(map(tuple, gains)))
+    return changed.select(*log.columns)
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+
 
 def export_and_read_back(raw: DataFrame, sep: str = ";") -> DataFrame:
     """Write raw lines as an export folder with ``sep``, then read it checked.

@@ -20,6 +20,7 @@ from faultline.operators import features as feat
 from faultline.operators import hierarchy as hier
 from faultline.operators import incremental as inc
 from faultline.operators import panel as pnl
+from faultline.operators import plant
 from faultline.operators import profile as prof
 from faultline.operators import scope as sc
 from faultline.plans import feature_build as fb
@@ -28,6 +29,8 @@ from faultline.sources import exports as ex
 from faultline.sources import tables
 
 PARAMS = BuildParams()
+#: The scope once the incoming batches are in the log.
+LATER = BuildParams(end=dt.date(2024, 12, 31))
 START_YEAR = PARAMS.start_year
 MIN_FAILURES = PARAMS.min_failures
 
@@ -132,6 +135,27 @@ def rul_by_job_class(spark: SparkSession, root: str) -> DataFrame:
     return life_stats(lives(feat.with_rul(feat.with_event_context(panel), st.end)))
 
 
+def rejected_orders(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.loads import quarantine_orders
+    return quarantine_orders(_wo(spark, root), _eq(spark, root), PARAMS)
+
+
+def machine_failure_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return plant.failure_rollup(_resolved(spark, root))
+
+
+def machine_availability(spark: SparkSession, root: str) -> DataFrame:
+    panel, _ = _panel(spark, root)
+    return plant.availability(feat.with_event_context(panel))
+
+
+def failure_survival(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.operators.lives import lives
+    panel, st = _panel(spark, root)
+    known = lives(feat.with_rul(feat.with_event_context(panel), st.end))
+    return plant.survival(known.join(st.components.select("component", "machine"), "component"))
+
+
 def trailing_counts(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root).select(
         "component", "date", "failures_7d", "failures_30d", "failures_90d", "maint_7d", "maint_30d", "maint_90d")
@@ -347,6 +371,16 @@ def merge_and_rebuild(spark: SparkSession, root: str) -> DataFrame:
                BuildParams(START_YEAR, dt.date(2024, 12, 31), MIN_FAILURES))
 
 
+def onboard_export(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.loads import onboard_export as job
+    return job(tables.order_batches(spark, root), LATER)
+
+
+def complete_order_log(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.loads import complete_order_log as job
+    return job(_wo(spark, root), _typed_batches(spark, root)).select("wo_id", *[c for c, _ in ex.LOG_COLUMNS])
+
+
 def ingest_work_orders(spark: SparkSession, root: str) -> DataFrame:
     from faultline.plans.loads import ingest_work_orders as job
     return job(tables.order_batches(spark, root))
@@ -392,6 +426,11 @@ def stream_daily_failures(spark: SparkSession, root: str) -> DataFrame:
     return run_daily_failures(spark, tables.table_path(root, "order_batches"))
 
 
+def stream_component_status(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.streams import run_component_status
+    return run_component_status(spark, tables.table_path(root, "order_batches"), _wo(spark, root), LATER.start, LATER.end)
+
+
 # ---- training-set preparation ----------------------------------------------------------------
 
 def _seq_params():
@@ -504,6 +543,26 @@ def backtest_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return backtest(_wo(spark, root), _eq(spark, root), _features(spark, root), cutoffs, PARAMS, _seq_params())
 
 
+def maintenance_plan(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.plans.forecasts import maintenance_plan as job
+    return job(_model(spark, root), _features(spark, root), hier.eligible_orders(_resolved(spark, root), MIN_FAILURES))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Features of the days after the stored work orders end, against those the model was trained on."""
+    from faultline.operators.sequences import temporal_split as split
+    from faultline.plans.forecasts import updated_features
+    from faultline.session import new_output_dir
+    old = split(_features(spark, root)).where("split = 'train'")
+    new = updated_features(_order_log(spark, root), _typed_batches(spark, root), _eq(spark, root), LATER, new_output_dir(spark, "drift"))
+    return fs.feature_drift(old, new.where(F.col("date") > F.lit(PARAMS.end)), MODEL_FEATURES)
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    from faultline.operators.models import feature_importance as op
+    return op(_model(spark, root), _prepared(spark, root).sequences.where("split = 'test'"))
+
+
 def urgency_bands(spark: SparkSession, root: str) -> DataFrame:
     from faultline.operators.models import with_urgency
     return with_urgency(forecast_next_failures(spark, root))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,14 @@ def run_daily_failures(spark: SparkSession, batches_path: str, out_dir: str | No
     if not st._exists(spark, os.path.join(out_dir, "counts")):
         return spark.createDataFrame([], "date date, n bigint")
     return st.current_daily_counts(spark, os.path.join(out_dir, "counts"))
+
+
+def run_component_status(spark: SparkSession, batches_path: str, log: DataFrame, start: dt.date, end: dt.date,
+                         out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The state of every component once all available lines have arrived."""
+    out_dir = out_dir or new_output_dir(spark, "component_status")
+    schema = spark.read.option("recursiveFileLookup", "true").parquet(batches_path).schema
+    path = os.path.join(out_dir, "status")
+    st.start_component_status(spark, batches_path, log, path, os.path.join(out_dir, "checkpoint"), schema, start, end,
+                              max_files).awaitTermination()
+    return st.current_component_status(spark, path)

@@ -324,6 +324,75 @@ SELECT component, date, max(f)::INTEGER AS failure, max(m)::INTEGER AS maintenan
 FROM ev GROUP BY component, date
 """
 
+REJECTED_ORDERS = f"""
+WITH {_TREE.strip()},
+seen AS (
+  SELECT w.*, CASE
+    WHEN declared_at IS NULL THEN 'no_date'
+    WHEN declared_at < TIMESTAMP '2023-01-01' OR declared_at >= TIMESTAMP '2024-07-01' THEN 'period'
+    WHEN w.level IS NULL OR w.level NOT IN (3, 4) THEN 'level'
+    WHEN component IS NULL THEN 'no_component'
+    WHEN w.parent IS NULL OR (w.level = 3 AND w.parent_level IS DISTINCT FROM 2)
+      OR (w.level = 4 AND w.parent NOT IN (SELECT code FROM tree)) THEN 'parent'
+    WHEN w.level = 4 AND w.parent NOT IN (SELECT p.code FROM tree p JOIN tree g ON g.code = p.parent WHERE g.level = 2) THEN 'machine'
+  END AS reason
+  FROM work_orders w
+),
+few AS (SELECT component FROM seen WHERE reason IS NULL GROUP BY 1 HAVING count(*) < 2)
+SELECT wo_id, component, level, parent, coalesce(reason, 'few_orders') AS reason FROM seen
+WHERE reason IS NOT NULL OR component IN (SELECT component FROM few)
+"""
+
+MACHINE_FAILURE_ROLLUP = f"""
+WITH {_RESOLVED.strip()}
+SELECT machine, date_trunc('month', declared_at)::DATE AS month, count(*) AS failures,
+       sum(coalesce({_REPAIR}, 0))::BIGINT AS repair_days, sum(coalesce(cost, 0)) AS cost
+FROM resolved WHERE machine IS NOT NULL GROUP BY 1, 2
+"""
+
+_CONTEXT = f"""
+dim AS ({COMPONENT_DIM}),
+facts AS ({EVENT_DAYS}),
+last_day AS (SELECT max(date) AS p FROM facts WHERE failure = 1),
+days AS (SELECT unnest(generate_series(DATE '2023-01-01', (SELECT p FROM last_day), INTERVAL 1 DAY))::DATE AS date),
+panel AS (
+  SELECT dim.component, dim.machine, days.date, CASE WHEN failure = 1 THEN days.date END AS fd,
+         CASE WHEN maintenance = 1 THEN days.date END AS md
+  FROM dim CROSS JOIN days LEFT JOIN facts ON facts.component = dim.component AND facts.date = days.date
+),
+seen AS (
+  SELECT *, max(fd) OVER w AS lf, max(md) OVER w AS lm, count(fd) OVER w AS life,
+         min(fd) OVER (PARTITION BY component ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nf
+  FROM panel WINDOW w AS (PARTITION BY component ORDER BY date)
+),
+context AS (SELECT *, lf IS NOT NULL AND (lm IS NULL OR lm < lf) AS in_repair FROM seen)"""
+
+MACHINE_AVAILABILITY = f"""
+WITH {_CONTEXT.strip()},
+daily AS (SELECT machine, date, bool_or(in_repair) AS down FROM context WHERE machine IS NOT NULL GROUP BY 1, 2)
+SELECT machine, date_trunc('month', a.date)::DATE AS month, count(*)::INTEGER AS days,
+       count(*) FILTER (WHERE down)::INTEGER AS down_days, 1 - count(*) FILTER (WHERE down) / count(*) AS availability,
+       count(*) FILTER (WHERE down AND NOT EXISTS (
+         FROM daily b WHERE b.machine = a.machine AND b.date = a.date - 1 AND b.down))::INTEGER AS outages
+FROM daily a GROUP BY 1, 2
+"""
+
+FAILURE_SURVIVAL = f"""
+WITH {_CONTEXT.strip()},
+opened AS (SELECT machine, component, life, min(date) AS date, arg_min_null(nf, date) AS nf
+           FROM context WHERE life > 0 AND NOT in_repair GROUP BY ALL),
+lives AS (SELECT machine, coalesce(nf, (SELECT p FROM last_day)) - date AS days, nf IS NULL AS censored FROM opened),
+lengths AS (
+  SELECT machine, days::INTEGER AS days, count(*) FILTER (WHERE NOT censored) AS failed, count(*) FILTER (WHERE censored) AS censored,
+         (SELECT count(*) FROM lives b WHERE b.machine IS NOT DISTINCT FROM a.machine AND b.days >= a.days) AS at_risk
+  FROM lives a GROUP BY machine, days
+)
+SELECT machine, days, at_risk, failed, censored,
+       (SELECT product(1 - b.failed / b.at_risk) FROM lengths b
+        WHERE b.machine IS NOT DISTINCT FROM a.machine AND b.days <= a.days) AS survival
+FROM lengths a
+"""
+
 NORMALIZE_EXPORT = """
 SELECT batch_id, line_no, date_declaration AS declared_at, date_fin AS ended_at, date_creation AS created_at,
        equipment_code AS component, equipment_level AS level, parent_code AS parent, parent_level,
@@ -363,5 +432,9 @@ ALL = {
     "eligible_orders": ELIGIBLE_ORDERS,
     "component_dim": COMPONENT_DIM,
     "event_days": EVENT_DAYS,
+    "rejected_orders": REJECTED_ORDERS,
+    "machine_failure_rollup": MACHINE_FAILURE_ROLLUP,
+    "machine_availability": MACHINE_AVAILABILITY,
+    "failure_survival": FAILURE_SURVIVAL,
     "normalize_export": NORMALIZE_EXPORT,
 }

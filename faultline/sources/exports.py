@@ -148,3 +148,9 @@ def derive_equipment(typed: DataFrame) -> DataFrame:
     return typed.select(
         F.col("component").alias("code"), "level", "parent", "parent_level", "description",
     ).distinct()
+
+
+def derive_tree(typed: DataFrame) -> DataFrame:
+    """The rows of ``derive_equipment``, each with the id of its first line as ``row_id``, so that a code's first line counts."""
+    return typed.groupBy(F.col("component").alias("code"), "level", "parent", "parent_level", "description").agg(
+        F.min("wo_id").alias("row_id"))

@@ -15,12 +15,14 @@ out of order or twice count exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from faultline.operators.hierarchy import scope_orders
 from faultline.sources import exports as ex
 
 KEY = ("declared_at", "component")
@@ -120,6 +122,39 @@ def start_daily_failures(spark: SparkSession, batches_path: str, out_path: str,
     return writer.start()
 
 
+def component_status(orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per component, the latest declaration and repair end of its level 3-4 orders declared in the period."""
+    return scope_orders(orders, start, end).groupBy("component").agg(
+        F.max(F.to_date("declared_at")).alias("last_failure"), F.max(F.to_date("ended_at")).alias("last_maint"))
+
+
+def start_component_status(spark: SparkSession, batches_path: str, log: DataFrame, out_path: str, checkpoint: str, schema,
+                           start: dt.date, end: dt.date, max_files: int | None = None, once: bool = True) -> StreamingQuery:
+    """Follow arriving lines on top of ``log``; ``current_component_status`` reads the state from ``out_path`` at any time.
+
+    The stream's own state is in its checkpoint. Each micro-batch writes the
+    components that it changed. Both dates only ever grow, so lines or whole
+    micro-batches that come again change nothing, nor does a second start.
+    """
+    component_status(log, start, end).write.mode("append").parquet(out_path)
+    typed = ex.type_lines(ex.normalize_export(read_lines(spark, batches_path, schema, max_files)))
+
+    def write(changed: DataFrame, epoch_id: int) -> None:
+        changed.write.mode("append").parquet(out_path)
+
+    writer = component_status(typed, start, end).writeStream.outputMode("update").foreachBatch(write).option(
+        "checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def current_component_status(spark: SparkSession, out_path: str) -> DataFrame:
+    """Last failure, last repair and whether it is in repair now, for each component seen so far."""
+    latest = spark.read.parquet(out_path).groupBy("component").agg(
+        F.max("last_failure").alias("last_failure"), F.max("last_maint").alias("last_maint"))
+    return latest.withColumn("in_repair", F.coalesce(F.col("last_maint") < F.col("last_failure"), F.lit(True)))
+
+
 def current_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Failures per declaration day over all lines that have arrived so far."""
     lines = spark.read.parquet(out_path).dropDuplicates(["batch_id", "line_no"])
