@@ -8,6 +8,7 @@ the gaps, until no word has a pair that is in the vocabulary.
 from __future__ import annotations
 
 import codecs
+import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -23,6 +24,9 @@ RESULT = "ids array<int>, decoded string"
 #: Words whose ids a Python worker remembers between batches.
 REMEMBERED_WORDS = 400_000
 
+#: Words with more characters are merged one by one, by ``PieceModel.merge_long``.
+LONG_WORD = 1_000
+
 _BAR = "\u2581"  # stands for a space inside pieces
 _NONE = np.iinfo(np.int32).max
 codecs.register_error("each invalid byte", lambda e: ("\ufffd" * (e.end - e.start), e.end))
@@ -97,14 +101,90 @@ class PieceModel:
         at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[at] == key, self.pair_ids[at], -1)
 
+    def merge_long(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of one word after all merges, and where each begins.
+
+        Pairs wait under their rank. A round merges those of the best rank and
+        looks up only the pairs beside them, so its cost doesn't depend on the
+        length of the word.
+        """
+        size = len(symbols)
+        symbols, after, before = symbols.copy(), np.arange(1, size + 1), np.arange(-1, size)
+        pair, alive = np.full(size + 1, -1, np.int32), np.ones(size, bool)
+        waiting, ranks = {}, []
+
+        def look_at(at: np.ndarray) -> None:
+            at = at[after[at] < size]
+            pair[at] = found = self._look_up(symbols[at], symbols[after[at]])
+            at, rank = at[found >= 0], self.rank[found[found >= 0]]
+            order = np.argsort(rank, kind="stable")
+            at, rank = at[order], rank[order]
+            ends = np.append(np.flatnonzero(rank[1:] != rank[:-1]) + 1, len(rank)).tolist()
+            for a, b in zip([0, *ends], ends, strict=False):
+                if b > a:
+                    r = int(rank[a])
+                    if r not in waiting:
+                        waiting[r] = []
+                        heapq.heappush(ranks, r)
+                    waiting[r].append(at[a:b])
+
+        def first_to_check(hit: np.ndarray, r: int) -> int:
+            """The first merge that may put a pair of rank ``r`` or better beside it, or else the last one."""
+            made, end = pair[hit], after[after[hit]]
+            if (made != made[0]).any():
+                return 0
+            start = before[hit]
+            beside = [self._look_up(symbols[start], made), self._look_up(made, symbols[np.minimum(end, size - 1)])]
+            better = [(p >= 0) & (self.rank[p] <= r) for p in beside]
+            risky = better[0] & (start >= 0) | better[1] & (end < size)
+            risky[:-1] |= end[:-1] == hit[1:]
+            return int(risky.argmax()) if risky.any() else len(hit) - 1
+
+        look_at(np.arange(size))
+        while ranks:
+            r = heapq.heappop(ranks)
+            hit = waiting.pop(r)
+            hit = np.unique(np.concatenate(hit)) if len(hit) > 1 else hit[0]
+            hit = hit[(pair[hit] >= 0) & (self.rank[pair[hit]] == r)]
+            if not len(hit):
+                continue
+            # Of overlapping pairs, every second one counts from the left.
+            run = np.flatnonzero(np.append(True, after[hit[:-1]] != hit[1:]))
+            every = hit
+            hit = hit[(np.arange(len(hit)) - np.repeat(run, np.diff(np.append(run, len(hit))))) % 2 == 0]
+            if self.alone[pair[hit[0]]] and len(every) > 1:
+                last = first_to_check(hit, r)
+                if len(rest := every[every > hit[last]]):
+                    waiting[r] = [rest]
+                    heapq.heappush(ranks, r)
+                hit = hit[:last + 1]
+            gone = after[hit]
+            symbols[hit] = pair[hit]
+            alive[gone], pair[gone], pair[hit] = False, -1, -1
+            after[hit] = after[gone]
+            before[after[hit]] = hit
+            left = before[hit]
+            left = left[left >= 0]
+            pair[left] = -1
+            look_at(np.unique(np.concatenate([left, hit])))
+        return symbols[alive], np.flatnonzero(alive)
+
     def merge(self, words: list[str]) -> Iterator[bytes]:
         """The ids of each word (none may be empty), as the bytes of 32-bit numbers."""
         chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols, word = self.of_char[chars], np.repeat(np.arange(len(words)), [len(w) for w in words])
         origin = np.arange(len(chars))  # each symbol's first character
         done = []
+        long_ = np.array([len(w) > LONG_WORD for w in words])
+        if long_.any():
+            first = np.searchsorted(word, np.arange(len(words) + 1))
+            for k in np.flatnonzero(long_):
+                made, at = self.merge_long(symbols[first[k]:first[k + 1]])
+                done.append((np.full(len(made), k), made, at + first[k]))
+            symbols, word, origin = (x[~long_[word]] for x in (symbols, word, origin))
         pair = np.append(self._look_up(symbols[:-1], symbols[1:]), -1)
-        pair[np.append(word[1:] != word[:-1], True)] = -1
+        pair = pair[:len(symbols)]
+        pair[np.append(word[1:] != word[:-1], True)[:len(symbols)]] = -1
         while len(symbols):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             rank = np.where(pair >= 0, self.rank[pair], _NONE)
