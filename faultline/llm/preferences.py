@@ -12,8 +12,13 @@ def preference_parts(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     Both tables have conv_id, turn, role and text; a pair shares its conv_id.
     The longest common beginning appears once, as part ``prompt``; what
     follows appears as ``chosen`` and ``rejected``. Only what an assistant
-    says in these is ``trained``. Parts stay one row per turn, in ``position``
-    order, so that no conversation has to fit into one task.
+    says in these is ``trained``, from character ``trained_from`` (counted from
+    0) of the rendered turn on: not the marker of its role. Parts stay one row per
+    turn, in ``position`` order, so that no conversation has to fit into one task.
+
+    Turns begin with a marker such as ``<|user|>``. What looks like the start of
+    a marker in a text or role gets a backslash (``<\\|``), and one more if it has
+    some already, so that only real turns have markers.
 
     Equal rows count once; different rows of one turn follow each other by role
     and text. Null texts are empty and null roles are ``user``; rows without a
@@ -38,6 +43,9 @@ def preference_parts(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         common, F.array(part("prompt", F.col("chosen")))).otherwise(
         F.array(part("chosen", F.col("chosen")), part("rejected", F.col("rejected"))))).alias("p"))
     rows = rows.where("p.said is not null")
+    escaped = lambda c: F.regexp_replace(c, r"<(\\*)\|", r"<\\$1|")
+    marker = F.concat(F.lit("<|"), escaped(F.col("p.said.role")), F.lit("|>\n"))
+    trained = (F.col("p.part") != "prompt") & (F.col("p.said.role") == "assistant")
     return rows.select("conv_id", "p.part", "position.turn", "position.nth",
-                       F.concat(F.lit("<|"), F.col("p.said.role"), F.lit("|>\n"), F.col("p.said.text"), F.lit("\n")).alias("rendered"),
-                       ((F.col("p.part") != "prompt") & (F.col("p.said.role") == "assistant")).alias("trained"))
+                       F.concat(marker, escaped(F.col("p.said.text")), F.lit("\n")).alias("rendered"), trained.alias("trained"),
+                       F.when(trained, F.char_length(marker)).alias("trained_from"))

@@ -30,8 +30,8 @@ _LONG = r"eyJ[A-Za-z0-9_-]{13,}(?:\.[A-Za-z0-9_-]+){1,4}|[A-Za-z0-9+/_-]{16,}={0
 _GIVEN = (r"(?i:token(?!i[sz]|s)|secret(?!ar)|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|credential|bearer"
           r"""|auth(?!or(?!iz)))[\w-]{0,64}\\*["']?\s*[:=]+>?\s*(?:(?i:bearer|basic|token)\s+)?""")
 #: All up to such a value; ahead of it the value in quotes (2), or without them up to a space or the next name (3).
-_ASSIGNED = (r"\G(?s:.*?)" + _GIVEN + r"""(?:(\\*["'])(?=((?:\\.|[^\\\n]){1,500}?)\1)"""
-             r"""|\\*["']?(?=((?:[^\s"'&,;]++|[&,;](?![\w"'-]{1,64}[=:])){1,500})))""")
+_ASSIGNED = (r"\G(?s:.*?)" + _GIVEN + r"""(?:(\\*["'])(?=((?:(?!\1)(?:\\.|[^\\\n]))++)\1)"""
+             r"""|\\*["']?(?=((?:[^\s"'&,;]++|[&,;](?![\w"'-]{1,64}[=:]))++)))""")
 #: Values that stand for one: literals, variables, calls and masks.
 _PLACEHOLDER = (r"(?i)^(null|none|nil|true|false|undefined|required|optional|string|str|\W+|[a-z_][\w.]*[(\[]|\$[({]?[a-z_]+[)}]?"
                 r"|%\w+%|<.*|\{.*|x+|\[secret\]?)$")
