@@ -199,9 +199,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     marked = materialize(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"),
                                      fingerprints(F.col(text), shingle).alias("print")), "simhash")
+    return grouped(marked, max_bits).select("doc_id", "print", "component_id")
+
+
+def grouped(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Adds ``component_id`` to a stored table with ``doc_id`` (bigint) and ``print``, as ``near_duplicates`` does."""
     prints = materialize(marked.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("node")),
                          "simhash")
     groups = connected_components(near_links(prints, max_bits))
     of_print = prints.join(groups, "node", "left").select(
         "print", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(of_print, "print", "left").select("doc_id", "print", "component_id")
+    return marked.join(of_print, "print", "left")
