@@ -8,22 +8,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import secrets
 from faultline.llm.contamination import find_passages
 from faultline.llm.jobs import TOXIC_FROM, piece_model, toxicity_model
 from faultline.llm.sentencepiece_codec import round_trip
-from faultline.llm.simhash import near_duplicates
+from faultline.llm.simhash import fingerprints, grouped
 from faultline.session import materialize, new_output_dir
 from faultline.sources.tables import load
 
 
-def numbered(docs: DataFrame, **more: Column) -> DataFrame:
-    """The documents (``doc``), stored with a number for each (``row``), as ids may be missing or repeated."""
-    row = F.monotonically_increasing_id()
-    return materialize(docs.select(row.alias("row"), F.struct(*docs.columns).alias("doc"), *[c.alias(name) for name, c in more.items()]), "numbered")
+def placed(docs: DataFrame) -> DataFrame:
+    """The documents (``doc``) with their place in the files they are read from (``row``), as ids may be missing or repeated.
+
+    Documents that aren't read from files, one row to a document, are stored first.
+    """
+    def with_place(docs: DataFrame) -> DataFrame:
+        file = docs.metadataColumn("_metadata")
+        return docs.select(F.struct(file["file_path"].alias("file"), file["row_index"].alias("number")).alias("row"),
+                           F.struct(*docs.columns).alias("doc"))
+
+    try:
+        return with_place(docs)
+    except AnalysisException:
+        return with_place(materialize(docs, "documents"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +45,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: that with the smallest id, if any has one."""
-    rows = numbered(docs)
-    groups = near_duplicates(rows.select("row", "doc.text"), "row").select(F.col("doc_id").alias("row"), "component_id")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"]
-    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("row"))
+    rows = placed(docs)
+    marked = materialize(rows.select("row", F.col("doc.doc_id").alias("id"), F.monotonically_increasing_id().alias("doc_id"),
+                                     fingerprints(F.col("doc.text")).alias("print")), "prints")
+    first = F.min(F.struct(F.isnull("id"), "id", "row"))["row"]
+    kept = grouped(marked).groupBy("component_id").agg(first.alias("row"))
     return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
@@ -49,14 +61,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Masks the credentials in all documents and keeps every document."""
-    rows = numbered(docs, suspect=F.coalesce(secrets.has_candidates(F.col("text")), F.lit(False)))
-    suspects = rows.where("suspect")
+    rows, suspect = placed(docs), F.coalesce(secrets.has_candidates(F.col("doc.text")), F.lit(False))
+    suspects = rows.where(suspect)
     found = secrets.scan(suspects.select("row", "doc.text"), "row").where("is_secret").groupBy(F.col("doc_id").alias("row")).agg(
         F.collect_set("value").alias("secrets"))
     text = secrets.redact(F.col("doc.text"), F.col("secrets"))
     masked = suspects.join(found, "row", "left").select(F.col("doc").withField("text", text).alias("doc"))
     # Most documents hold no candidate, so their texts need not move.
-    whole = masked.union(rows.where("not suspect").select("doc")).select("doc.*")
+    whole = masked.union(rows.where(~suspect).select("doc")).select("doc.*")
     return whole.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
