@@ -9,6 +9,8 @@ from faultline.config import MODEL_FEATURES, SequenceParams
 from faultline.operators import feature_stats as fs
 from faultline.operators import sequences as seq
 from faultline.plans.feature_build import build_features
+from faultline.plans.preprocessing import prepare_sequences
+from faultline.session import partitions_for, shuffle_partitions
 from faultline.sources import exports as ex
 from faultline.sources import tables
 
@@ -68,3 +70,24 @@ def test_typing_rules(spark):
     assert out[1]["declared_at"] == dt.datetime(2023, 1, 5, 10) and out[1]["level"] == 3 and out[1]["cost"] is None
     assert out[2]["declared_at"] == dt.datetime(2023, 1, 5) and out[2]["level"] is None and out[2]["cost"] is None
     assert out[3]["declared_at"] is None and out[3]["level"] is None and out[3]["cost"] is None
+
+
+def test_stored_sequence_table_has_each_row_once(features):
+    made = prepare_sequences(features, SequenceParams(lookback=5))
+    stored = features.sparkSession.read.parquet(f"{made.path}/sequences")
+    assert stored.select(F.sum(F.size("date"))).first()[0] == features.count()
+    assert stored.count() == made.scaled.select("component", "split").distinct().count()
+    assert made.sequences.count() == stored.select(F.sum(F.greatest(F.size("date") - 5, F.lit(0)))).first()[0]
+
+
+def test_tasks_stay_bounded_as_tables_grow(spark):
+    assert partitions_for(spark, 10) == shuffle_partitions(spark)
+    assert partitions_for(spark, 600_000_000) == 2000
+
+
+def test_only_latest_rows_are_moved_for_latest_windows(features):
+    base = seq.select_features(features, MODEL_FEATURES, ("component", "date")).withColumn("component_idx", F.lit(0))
+    scaled = seq.scale_with(base, {f"{c}__{end}": v for c in MODEL_FEATURES for end, v in (("lo", 0), ("hi", 1))})
+    windows, _ = seq.latest_windows(scaled, MODEL_FEATURES, 5)
+    assert "WindowGroupLimit" in windows._jdf.queryExecution().toString()
+    assert windows.where(F.size("x") != 5).isEmpty() and windows.count() == features.select("component").distinct().count()
