@@ -10,6 +10,7 @@ from faultline.operators import evaluation as ev
 from faultline.operators import models as mdl
 from faultline.operators.lives import life_stats, lives
 from faultline.operators.recurrent import _settings, _start, fit_side_by_side, search_errors
+from faultline.operators.sequences import cut_windows
 from faultline.plans import queries as q
 from faultline.plans.forecasts import backtest
 from faultline.plans.training import RUN_SCHEMA, SCORES, evaluate_and_record, record_run, run_table
@@ -143,3 +144,16 @@ def test_later_orders_change_no_earlier_forecast(spark):
     predicted = lambda rows: sorted((r["component"], r["last_date"], r["predicted_rul"]) for r in rows.collect())
     assert predicted(whole) == predicted(cut) and whole.count()
     assert whole.where("error <> predicted_rul - actual_rul or error is null or actual_rul > 30").isEmpty()
+
+
+def test_series_give_what_their_windows_give(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"c{k}", "train", k, [dt.date(2024, 1, 1) + dt.timedelta(d) for d in range(n)], rng.random((n, 2)).tolist(),
+             rng.random(n).tolist(), rng.uniform(1, 5, n).tolist()) for k, n in enumerate((40, 3, 2, 75))]
+    series = spark.createDataFrame(rows, "component string, split string, component_idx int, date array<date>, "
+                                         "x array<array<float>>, y array<float>, weight array<float>")
+    windows, index = cut_windows(series, 3), series.select("component", "component_idx")
+    a, b = (mdl.fit_rul_model(w, index, BOUNDS, 30, ("a", "b"), 3) for w in (series, windows))
+    assert np.allclose([*a.weights, a.intercept], [*b.weights, b.intercept])
+    one, other = ({(r["component"], r["date"]): r["y_pred"] for r in mdl.predict_rul(a, w).collect()} for w in (series, windows))
+    assert len(one) == 37 + 72 and one.keys() == other.keys() and all(abs(one[k] - other[k]) < 1e-6 for k in one)
