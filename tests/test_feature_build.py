@@ -116,3 +116,9 @@ def test_result_does_not_depend_on_partitioning(spark):
     b = build_features(wo.repartition(5), eq.repartition(3)).toPandas().sort_values(
         ["component", "date"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_all_features_take_two_passes_over_the_windows(spark, fixture_tables, capsys):
+    build_features(*fixture_tables, BuildParams(2023, D(2023, 1, 31), 2)).select("failures_7d", "mtbf", "rul").explain()
+    over_days = [line for line in capsys.readouterr().out.splitlines() if "Window [" in line and "date#" in line]
+    assert len(over_days) == 2
