@@ -20,10 +20,15 @@ TERM_WORDS = 2
 _DRAWS = 4096
 #: Samples that one row carries through the aggregation; the compiled code of more would be too long to be optimised.
 _PART = 8
+#: Versions of a text: as it is, edited, and both of them.
+_PLAIN, _EDITED, _BOTH = 0, 1, 2
 
 
 def random_draws(spark: SparkSession, samples: int = SAMPLES) -> DataFrame:
-    """``_DRAWS`` rows for each part of the samples: gamma-distributed steps and levels (as logarithms), uniform offsets."""
+    """``_DRAWS`` rows for each part of the samples: gamma-distributed steps and levels (as logarithms), uniform offsets.
+
+    ``once`` is what the level of a term that occurs once is lowered by.
+    """
     def uniform(k: int, kind: int) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64("draw", F.col("part") * _PART + k, F.lit(kind)), 11)
         return (bits.cast("double") + 0.5) / float(1 << 53)
@@ -31,45 +36,67 @@ def random_draws(spark: SparkSession, samples: int = SAMPLES) -> DataFrame:
     gamma = lambda k, kind: -F.log(uniform(k, kind) * uniform(k, kind + 1))  # the sum of two exponential draws
     rows = spark.range(_DRAWS * -(-samples // _PART)).select(
         (F.col("id") % _DRAWS).cast("int").alias("draw"), F.floor(F.col("id") / _DRAWS).cast("int").alias("part"))
-    return rows.select("draw", "part", *(gamma(k, 0).alias(f"step{k}") for k in range(_PART)),
+    known = lambda value: F.coalesce(value, F.lit(0.0))  # never null, which spares a check for every term and sample
+    return rows.select("draw", "part", *(known(gamma(k, 0)).alias(f"step{k}") for k in range(_PART)),
                        *(uniform(k, 2).alias(f"offset{k}") for k in range(_PART)),
-                       *(F.log(gamma(k, 3)).alias(f"level{k}") for k in range(_PART)))
+                       *(known(F.log(gamma(k, 3))).alias(f"level{k}") for k in range(_PART))).withColumns(
+        {f"once{k}": known(lowered(F.lit(0.0), k)) for k in range(_PART)})
+
+
+def lowered(steps: Column, k: int) -> Column:
+    """What the level of a term is lowered by for the whole ``steps`` in its log weight."""
+    return F.col(f"step{k}") * (steps - F.col(f"offset{k}") + 1)
 
 
-def terms(text: Column, words: int = TERM_WORDS) -> Column:
-    """Hashes of each run of ``words`` words in lower case (a shorter text is one term, and so is an empty one)."""
-    split = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    runs = F.transform(split, lambda w: F.xxhash64(w))
-    for n in range(1, words):  # a lambda that looked into the array itself would split the text again for each word
-        later = F.slice(split, F.lit(n + 1), F.greatest(F.size(split) - n, F.lit(0)))
+def words_of(text: Column) -> Column:
+    """The words of a text in lower case."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+
+
+def terms(found: Column, words: int = TERM_WORDS) -> Column:
+    """Hashes of each run of ``words`` words of those ``found`` (fewer are one term, and so are none).
+
+    ``found`` should be a stored column, as it is read several times.
+    """
+    runs = F.transform(found, lambda w: F.xxhash64(w))
+    for n in range(1, words):  # a lambda that looked into the array itself would make it again for each word
+        later = F.slice(found, F.lit(n + 1), F.greatest(F.size(found) - n, F.lit(0)))
         runs = F.zip_with(runs, later, lambda h, w: F.xxhash64(h, w))
-    return F.when(F.size(split) == 0, F.array(F.lit(0).cast("bigint"))).otherwise(
-        F.slice(runs, F.lit(1), F.greatest(F.size(split) - (words - 1), F.lit(1))))
+    return F.when(F.size(found) == 0, F.array(F.lit(0).cast("bigint"))).otherwise(
+        F.slice(runs, F.lit(1), F.greatest(F.size(found) - (words - 1), F.lit(1))))
 
 
 def sample_parts(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """Samples of each distinct ``keys`` of ``texts`` (keys and text), as rows with ``part`` and the array ``samples``.
+    """Samples of each distinct ``keys`` of ``texts`` (keys, ``text`` and ``edited``), in rows with ``part``, ``samples`` and ``edited_samples``.
 
+    A term that is as frequent in both versions of a text is drawn for once.
     Nothing moves between tasks if the rows are already dealt out by some of the keys.
     """
     draws = random_draws(texts.sparkSession, samples)  # a table of fixed size
-    bag = texts.select(*keys, F.explode(terms(F.col("text"))).alias("term"))
-    bag = bag.groupBy(*keys, "term").agg(F.log(F.count(F.lit(1))).alias("weight"))
-    bag = bag.select(*keys, "weight", F.pmod("term", F.lit(_DRAWS)).cast("int").alias("first"),
-                     F.pmod(F.shiftright("term", 20), F.lit(_DRAWS)).cast("int").alias("second"))
-    steps = draws.select(F.col("draw").alias("first"), "part", *(f"{n}{k}" for n in ("step", "offset") for k in range(_PART)))
+    version = lambda name, number: F.struct(words_of(F.col(name)).alias("words"), F.lit(number).alias("version"))
+    bag = texts.select(*keys, F.inline(F.array(version("text", _PLAIN), version("edited", _EDITED))))
+    bag = bag.select(*keys, "version", F.explode(terms(F.col("words"))).alias("term"))
+    bag = bag.groupBy(*keys, "term").agg(F.count_if(F.col("version") == _PLAIN).alias("plain"),
+                                         F.count_if(F.col("version") == _EDITED).alias("edited"))
+    times = lambda name, number: F.struct(F.col(name).alias("times"), F.lit(number).alias("version"))
+    counts = F.when(F.col("plain") == F.col("edited"), F.array(times("plain", _BOTH))).when(
+        F.col("edited") == 0, F.array(times("plain", _PLAIN))).when(F.col("plain") == 0, F.array(times("edited", _EDITED))).otherwise(
+        F.array(times("plain", _PLAIN), times("edited", _EDITED)))
+    bag = bag.select(*keys, F.pmod("term", F.lit(_DRAWS)).cast("int").alias("first"),
+                     F.pmod(F.shiftright("term", 20), F.lit(_DRAWS)).cast("int").alias("second"), F.inline(counts))
+    bag = bag.withColumn("weight", F.log("times"))
+    steps = draws.select(F.col("draw").alias("first"), "part", *(f"{n}{k}" for n in ("once", "step", "offset") for k in range(_PART)))
     levels = draws.select(F.col("draw").alias("second"), "part", *(f"level{k}" for k in range(_PART)))
     bag = bag.join(F.broadcast(steps), "first").join(F.broadcast(levels), ["second", "part"])
 
     def rank(k: int) -> Column:
-        step, offset = F.col(f"step{k}"), F.col(f"offset{k}")
-        # Most terms occur once. The logarithm is 0 then, and so is the number of whole steps in it.
-        steps = F.when(F.col("weight") == 0, F.lit(0.0)).otherwise(F.floor(F.col("weight") / step + offset).cast("double"))
-        return F.col(f"level{k}") - step * (steps - offset + 1)
+        steps = F.floor(F.col("weight") / F.col(f"step{k}") + F.col(f"offset{k}")).cast("double")
+        return F.col(f"level{k}") - F.when(F.col("times") == 1, F.col(f"once{k}")).otherwise(lowered(steps, k))
 
     # The least value tells the term and its weight step apart from all others, so it stands for the sample.
-    least = bag.groupBy(*keys, "part").agg(*(F.min(rank(k)).alias(f"s{k}") for k in range(_PART)))
-    return least.select(*keys, "part", F.array(*(F.hash(f"s{k}") for k in range(_PART))).alias("samples"))
+    least = bag.groupBy(*keys, "version", "part").agg(*(F.min(rank(k)).alias(f"s{k}") for k in range(_PART)))
+    of = lambda other: F.array(*(F.hash(F.min(F.when(F.col("version") != other, F.col(f"s{k}")))) for k in range(_PART)))
+    return least.groupBy(*keys, "part").agg(of(_EDITED).alias("samples"), of(_PLAIN).alias("edited_samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -113,12 +140,10 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     rows = dealt.withColumns({"row": F.row_number().over(order), "next": F.lead("text").over(order)})
     rows = rows.withColumn("edited", F.when(~F.col("guest"), F.concat(
         F.substring("text", F.lit(1), n - cut), F.substring("next", F.lit(1), cut))))
-    both = rows.select("shard", "row", F.posexplode(F.array("text", "edited")).alias("version", "text"))
-    prints = sample_parts(both.where("text is not null"), ["shard", "row", "version"], samples)
-    prints = prints.groupBy("shard", "row").agg(F.array_sort(F.collect_list(F.struct("version", "part", "samples"))).alias("p"))
-    of = lambda version: F.slice(F.flatten(F.transform(
-        F.filter("p", lambda x: x["version"] == version), lambda x: x["samples"])), 1, samples)
-    prints = prints.select("shard", "row", of(0).alias("samples"), of(1).alias("edited_samples"))
+    prints = sample_parts(rows.select("shard", "row", "text", "edited"), ["shard", "row"], samples)
+    prints = prints.groupBy("shard", "row").agg(F.array_sort(F.collect_list(F.struct("part", "samples", "edited_samples"))).alias("p"))
+    of = lambda name: F.slice(F.flatten(F.col("p")[name]), 1, samples).alias(name)
+    prints = prints.select("shard", "row", of("samples"), of("edited_samples"))
     prints = prints.withColumn("following", F.lead("samples").over(Window.partitionBy("shard").orderBy("row")))
     facts = rows.where("not guest").select("shard", "row", F.nullif("place", F.lit(last_place)).alias("doc_id"), n.cast("bigint").alias("n_chars"),
                                            F.sha2("edited", 256).alias("edited_sha256"))

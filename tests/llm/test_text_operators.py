@@ -19,7 +19,7 @@ from faultline.llm.preferences import preference_parts
 from faultline.llm.sentencepiece_codec import PieceModel, round_trip
 from faultline.llm.simhash import fingerprint_of, near_duplicates
 from faultline.llm.warc import read_archives, write_archives
-from faultline.llm.weighted_sampling import compare_with_edits
+from faultline.llm.weighted_sampling import compare_with_edits, sample_parts
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 DOCS = "doc_id bigint, text string, print string, ids string, score string"
@@ -224,6 +224,17 @@ def test_weighted_fingerprints(spark, odd):
     assert compare_with_edits(odd.limit(0)).count() == 0
 
 
+def test_versions_of_a_text_are_sampled_as_if_alone(spark):
+    """Terms that both versions share are drawn for once, and each version is split into words once."""
+    pairs = [("a b c a b d a b", "a b c x y"), ("a b a b a b", "a b"), ("one", None), ("", "One  one one one"), ("p q r", "p q r")]
+    rows = [(k, *pair) for k, pair in enumerate(pairs)] + [(k + 10, b, a) for k, (a, b) in enumerate(pairs)]
+    made = sample_parts(spark.createDataFrame(rows, "id int, text string, edited string"), ["id"])
+    got = {(r.id, r.part): (r.samples, r.edited_samples) for r in made.collect()}
+    assert len(got) == 80 and all(got[k, part] == got[(k + 10) % 20, part][::-1] for k, part in got)
+    assert got[4, 0][0] == got[4, 0][1] and got[1, 0][0] != got[0, 0][0]
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
+
+
 def test_secrets_are_found_and_masked(spark, odd):
     # Made-up credentials and harmless strings, for this test only.
     rows = [(k, f'my token = "{zlib.crc32(b"%d" % k):08x}{k * 7919:08x}a1b2c3d4e5f6" and commit {k * 104729:032x} of internationalisation')
